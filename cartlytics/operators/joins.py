@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that may be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the side's row count.
+
+    The count is one cheap job over a dimension table. Beyond the limit the
+    side is returned unhinted and the planner picks a shuffle join.
+    """
+    n = small.limit(limit + 1).count()
+    return F.broadcast(small) if n <= limit else small
