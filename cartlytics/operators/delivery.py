@@ -83,8 +83,8 @@ def delivery_summary(df: DataFrame, days: int = 30) -> DataFrame:
         F.avg(minutes).alias("mean_minutes"),
         F.min(minutes).alias("best_minutes"),
         F.max(minutes).alias("worst_minutes"),
-        (F.count_if(is_exactly("delivery_status_x", ON_TIME)) * 100.0
-         / F.count(F.lit(1))).alias("on_time_pct"),
+        F.try_divide(F.count_if(is_exactly("delivery_status_x", ON_TIME)) * 100.0,
+                     F.count(F.lit(1))).alias("on_time_pct"),
         F.count_if(status.isNotNull() & (status != ON_TIME)).alias("late_rows"),
         F.avg(F.when(recent, minutes)).alias("recent_mean_minutes"),
         F.avg(F.when(previous, minutes)).alias("previous_mean_minutes"),
