@@ -42,9 +42,10 @@ def dense_dates(df: DataFrame, keys: Sequence[str] = (), date_col: str = "date",
 
 
 def densify(series: DataFrame, keys: Sequence[str] = (), date_col: str = "date",
-            fills: dict[str, object] | None = None, step_days: int = 1) -> DataFrame:
+            fills: dict[str, object] | None = None, step_days: int = 1,
+            start: Column | None = None, end: Column | None = None) -> DataFrame:
     """Add the missing dates of each key's range; ``fills`` gives values for empty rows."""
-    grid = dense_dates(series, keys, date_col, step_days)
+    grid = dense_dates(series, keys, date_col, step_days, start, end)
     out = grid.join(series, [*keys, date_col], "left")
     if fills:
         out = out.fillna(fills)
@@ -57,11 +58,21 @@ def _dated(df: DataFrame, ts: str) -> DataFrame:
     return df.where(F.col(ts).isNotNull()).withColumn("date", F.to_date(ts))
 
 
-def daily_totals(df: DataFrame, keys: Sequence[str] = (), ts: str = "order_date") -> DataFrame:
-    """Orders (non-null ids) and revenue per day, every day of the range, empty days 0."""
-    daily = (_dated(df, ts).groupBy(*keys, "date")
+def daily_totals(df: DataFrame, keys: Sequence[str] = (), ts: str = "order_date",
+                 whole_range_of: DataFrame | None = None) -> DataFrame:
+    """Orders (non-null ids) and revenue per day, every day of the range, empty days 0.
+
+    With ``whole_range_of`` every key spans the first to the last date of that
+    table instead of the keyed rows' own range.
+    """
+    rows = df.where(F.col(keys[0]).isNotNull()) if keys else df
+    daily = (_dated(rows, ts).groupBy(*keys, "date")
              .agg(F.count("order_id").alias("orders"), sum_or_zero("order_total").alias("revenue")))
-    return densify(daily, keys, fills={"orders": 0, "revenue": 0.0})
+    start = end = None
+    if whole_range_of is not None:
+        start = whole_range_of.select(F.to_date(F.min(ts))).scalar()
+        end = whole_range_of.select(F.to_date(F.max(ts))).scalar()
+    return densify(daily, keys, fills={"orders": 0, "revenue": 0.0}, start=start, end=end)
 
 
 def daily_demand(df: DataFrame, keys: Sequence[str] = (), ts: str = "order_date",
