@@ -218,3 +218,14 @@ def seasonal_decompose(series: DataFrame, value: str = "orders", period: int = 7
     out = base.join(small if keys else F.broadcast(small), [*keys, "_phase"], "left")
     return out.select(*keys, "date", "orders", "trend", F.col("_seasonal").alias("seasonal"),
                       (F.col("orders") - F.col("trend") - F.col("_seasonal")).alias("resid"))
+
+
+def category_sales_trend(df: DataFrame, category: str, since, daily: bool = False,
+                         ts: str = "promised_delivery_time") -> DataFrame:
+    """Revenue of one exact category by promised-delivery day or month since ``since``.
+
+    Periods without rows are absent (no gap filling); there is no upper bound.
+    """
+    rows = df.where((F.col("category") == category) & (F.col(ts) >= F.lit(since).cast("timestamp_ntz")))
+    period = F.date_format(ts, "yyyy-MM-dd" if daily else "yyyy-MM")
+    return rows.groupBy(period.alias("period")).agg(sum_or_zero("order_total").alias("revenue"))

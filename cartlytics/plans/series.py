@@ -4,6 +4,8 @@ tables, decomposition, backtest splits and model-free backtests.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -358,3 +360,23 @@ best AS (SELECT model, mape FROM sc
 SELECT h.date, h.model AS best_model, best.mape AS holdout_mape, h.actual, h.predicted
 FROM h JOIN best ON h.model = best.model
 """
+
+
+TREND_CATEGORY = "Dairy & Breakfast"
+TREND_AS_OF = datetime(2026, 1, 1)
+TREND_DAYS = 365
+
+
+def category_sales_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of one category by promised delivery over the year before 2026-01-01."""
+    since = TREND_AS_OF - timedelta(days=TREND_DAYS)
+    return ts.category_sales_trend(_feed(spark, data_dir), TREND_CATEGORY, since,
+                                   daily=TREND_DAYS <= 31)
+
+
+CATEGORY_SALES_TREND_SQL = f"""
+WITH {CLEAN_FEED}
+SELECT strftime(promised_delivery_time, '%Y-%m') AS period, coalesce(sum(order_total), 0)::DOUBLE AS revenue
+FROM f WHERE category = 'Dairy & Breakfast' AND promised_delivery_time >= TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY 1
+"""

@@ -22,6 +22,7 @@ CASES = [
     (s.backtest_predictions_report, s.BACKTEST_PREDICTIONS_SQL),
     (s.regression_metrics_report, s.REGRESSION_METRICS_SQL),
     (s.select_best_model_report, s.SELECT_BEST_MODEL_SQL),
+    (s.category_sales_trend_report, s.CATEGORY_SALES_TREND_SQL),
 ]
 
 
