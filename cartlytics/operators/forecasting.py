@@ -172,7 +172,8 @@ POOLED_PRESET = feat.FeaturePreset(("day_of_week", "is_weekend", "month"), (1, 7
 
 
 def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: date, horizon: int = 28,
-                           trees: int = 60, depth: int = 5, rate: float = 0.1, level_days: int = 28) -> DataFrame:
+                           trees: int = 60, depth: int = 5, rate: float = 0.1, level_days: int = 28,
+                           estimator=None) -> DataFrame:
     """One boosted model for many daily series, rolled forward per series.
 
     Every feature is causal (lags and rolling means end the day before the
@@ -187,7 +188,7 @@ def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: d
     scaled = hist.join(level, list(keys), "inner").withColumn("norm", F.col("orders") / F.col("level"))
     ff = feat.feature_frame(scaled, POOLED_PRESET, keys, causal=True, label="norm")
     names = POOLED_PRESET.feature_names()
-    model = models.fit(models.gbt(trees, depth, rate), ff, names)
+    model = models.fit(estimator or models.gbt(trees, depth, rate), ff, names)
     scorer = models.export_scorer(daily.sparkSession, model)
     spec = models.recursive_spec(names, None, floor=0.0)
     out = models.recursive_forecast(scaled, scorer, spec, horizon, keys, "orders", "level")

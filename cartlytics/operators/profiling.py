@@ -115,12 +115,34 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5, columns: Sequenc
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
+def _typed_slot(dt: T.DataType) -> str:
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return "d"
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return "l"
+    if isinstance(dt, T.TimestampNTZType):
+        return "t"
+    if isinstance(dt, T.TimestampType):
+        return "z"
+    if isinstance(dt, T.DateType):
+        return "a"
+    if isinstance(dt, T.BooleanType):
+        return "b"
+    return "s"
+
+
+SLOT_TYPES = {"d": "double", "l": "bigint", "t": "timestamp_ntz", "z": "timestamp", "a": "date",
+              "b": "boolean", "s": "string"}
+
+
 def feed_quality_report(df: DataFrame, keys: Sequence[str] = ("order_id", "product_id")) -> DataFrame:
     """Per column: rows, nulls, NaN values and distinct values; plus copy counts.
 
-    NaN is not null here and counts as one distinct value. ``exact_copies`` is
-    rows minus distinct whole rows; ``resent_versions`` is distinct whole rows
-    minus distinct key pairs.
+    NaN is not null here and counts as one distinct value. Distinct values of
+    all columns come from one unpivot into typed (position, value) rows and
+    one distinct, rather than one distinct aggregate per column.
+    ``exact_copies`` is rows minus distinct whole rows; ``resent_versions`` is
+    distinct whole rows minus distinct key pairs.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -131,22 +153,33 @@ def feed_quality_report(df: DataFrame, keys: Sequence[str] = ("order_id", "produ
             aggs.append(F.count_if(F.isnan(c)).alias(f"nan_{f.name}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"nan_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-    wide = df.agg(*aggs)
+    counts = df.agg(*aggs)
+
+    def slot_struct(i: int, f: T.StructField):
+        mine = _typed_slot(f.dataType)
+        return F.struct(F.lit(i + 1).alias("position"),
+                        *[(F.col(f.name).cast(t) if k == mine else F.lit(None).cast(t)).alias(k)
+                          for k, t in SLOT_TYPES.items()],
+                        F.col(f.name).isNull().alias("_null"))
+
+    long = (df.select(F.inline(F.array(*[slot_struct(i, f) for i, f in enumerate(fields)])))
+              .where(~F.col("_null")).drop("_null"))
+    distinct = long.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
     distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
     distinct_keys = df.select(*keys).distinct().select(F.count(F.lit(1))).scalar()
     per_column = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                 F.col(f"n_{f.name}").alias("nulls"), F.col(f"nan_{f.name}").alias("nans"),
-                 F.col(f"d_{f.name}").alias("distinct_values"))
+                 F.col(f"n_{f.name}").alias("nulls"), F.col(f"nan_{f.name}").alias("nans"))
         for i, f in enumerate(fields)])
-    return wide.select(F.col("_rows").alias("rows"), F.inline(per_column)).select(
+    table = counts.select(F.col("_rows").alias("rows"), F.inline(per_column))
+    # One row per column on each side.
+    return (table.join(F.broadcast(distinct), "position", "left").select(
         F.col("position").cast("int").alias("position"), "column_name",
         F.col("rows").cast("long").alias("rows"), F.col("nulls").cast("long").alias("nulls"),
         F.col("nans").cast("long").alias("nans"),
-        F.col("distinct_values").cast("long").alias("distinct_values"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
         (F.col("rows") - distinct_rows).cast("long").alias("exact_copies"),
-        (distinct_rows - distinct_keys).cast("long").alias("resent_versions"))
+        (distinct_rows - distinct_keys).cast("long").alias("resent_versions")))
 
 
 def late_arrival_profile(df: DataFrame, keys: Sequence[str] = ("order_id", "product_id")) -> DataFrame:
