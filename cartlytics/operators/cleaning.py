@@ -244,3 +244,51 @@ def _as_timestamp(value) -> datetime:
 def dashboard_slice(df: DataFrame, start, end, categories: Sequence[str] | None) -> DataFrame:
     """The sidebar filter: calendar date range, then exact category membership."""
     return filter_values(filter_date_range(df, start, end), "category", categories)
+
+
+# ---------------------------------------------------------------- coercion
+
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd")
+ZONED_FORMATS = ("yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ssX")
+
+
+def coerce_numerics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the listed (existing) columns as doubles; text that is not a number becomes null.
+
+    The pattern admits plain and scientific decimals only, so ``1d``, ``n/a``
+    and currency-prefixed text give null; NaN becomes null as well.
+    """
+    def parse(c: str) -> Column:
+        text = F.col(c).cast("string")
+        value = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
+        return F.nanvl(value, F.lit(None).cast("double"))
+    return df.withColumns({c: parse(c) for c in columns if c in df.columns})
+
+
+def coerce_timestamps(df: DataFrame, columns: Sequence[str], formats: Sequence[str] = TIMESTAMP_FORMATS,
+                      zoned_formats: Sequence[str] = ZONED_FORMATS) -> DataFrame:
+    """Parse the listed (existing) columns as UTC wall-clock timestamps; bad text becomes null.
+
+    Text with a zone offset is shifted to UTC; text without one is taken as
+    given. The first format that parses wins.
+    """
+    def parse(c: str) -> Column:
+        text = F.trim(F.col(c).cast("string"))
+        zoned = [F.try_to_timestamp(text, F.lit(f)) for f in zoned_formats]
+        plain = [F.try_to_timestamp(text, F.lit(f)) for f in formats]
+        return F.coalesce(*[z.cast("timestamp_ntz") for z in zoned],
+                          *[p.cast("timestamp_ntz") for p in plain])
+    return df.withColumns({c: parse(c) for c in columns if c in df.columns})
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every listed column."""
+    return df.dropna(subset=list(columns))
+
+
+def split_recent(df: DataFrame, days: int = 30, ts: str = "order_date") -> DataFrame:
+    """Tag rows 'prior' (before latest − days), 'recent' (after it) or null (exactly on it)."""
+    cutoff = df.select(F.max(ts)).scalar() - F.expr(f"INTERVAL {int(days)} DAYS")
+    t = F.col(ts)
+    return df.withColumn("period", F.when(t < cutoff, "prior").when(t > cutoff, "recent"))

@@ -201,3 +201,15 @@ def actual_forecast_timeline(history: DataFrame, fc: DataFrame, actual: str = "o
 def safety_stock(fc: DataFrame, buffer_pct: float = 20.0, value: str = "forecast") -> DataFrame:
     """The whole stock level: forecast × (1 + buffer)."""
     return fc.withColumn("safety_stock", F.col(value) * (1 + buffer_pct / 100.0))
+
+
+def actual_vs_forecast(history: DataFrame, fc: DataFrame, keys: tuple[str, ...] = (),
+                       actual: str = "orders", value: str = "forecast") -> DataFrame:
+    """Actual and forecast side by side on the dates both have."""
+    return (history.select(*keys, "date", F.col(actual).cast("double").alias("actual"))
+                   .join(fc.select(*keys, "date", F.col(value).alias("forecast")), [*keys, "date"], "inner"))
+
+
+def common_dates(history: DataFrame, fc: DataFrame) -> DataFrame:
+    """Dates present in both tables."""
+    return history.select("date").intersect(fc.select("date"))

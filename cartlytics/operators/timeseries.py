@@ -229,3 +229,16 @@ def category_sales_trend(df: DataFrame, category: str, since, daily: bool = Fals
     rows = df.where((F.col("category") == category) & (F.col(ts) >= F.lit(since).cast("timestamp_ntz")))
     period = F.date_format(ts, "yyyy-MM-dd" if daily else "yyyy-MM")
     return rows.groupBy(period.alias("period")).agg(sum_or_zero("order_total").alias("revenue"))
+
+
+def daily_promo_orders(df: DataFrame, ratio: float = 0.9, keys: Sequence[str] = (), ts: str = "order_date") -> DataFrame:
+    """Per day: orders, mean order value and rows priced below ``ratio`` × the table's mean list price.
+
+    The mean list price is one scalar over the whole table; empty days are
+    kept with zero counts.
+    """
+    mean_mrp = df.select(F.avg("mrp")).scalar()
+    daily = (_dated(df, ts).groupBy(*keys, "date")
+             .agg(F.count("order_id").alias("orders"), F.avg("order_total").alias("avg_order_value"),
+                  F.count_if(F.col("order_total") < ratio * mean_mrp).alias("promo_orders")))
+    return densify(daily, keys, fills={"orders": 0, "promo_orders": 0})

@@ -95,13 +95,7 @@ def ops_planner_features_report(spark: SparkSession, data_dir: str, promo_ratio:
     A row is promotion-priced when its order value is below ``promo_ratio``
     times the table-wide mean list price, a scalar computed once.
     """
-    df = _feed(spark, data_dir)
-    mean_mrp = df.select(F.avg("mrp")).scalar()
-    daily = (df.where(F.col("order_date").isNotNull())
-               .groupBy(F.to_date("order_date").alias("date"))
-               .agg(F.count("order_id").alias("orders"), F.avg("order_total").alias("avg_order_value"),
-                    F.count_if(F.col("order_total") < promo_ratio * mean_mrp).alias("promo_orders")))
-    dense = ts.densify(daily, fills={"orders": 0, "promo_orders": 0})
+    dense = ts.daily_promo_orders(_feed(spark, data_dir), promo_ratio)
     out = ts.calendar_columns(dense, parts=("day_of_week", "is_weekend", "month"))
     out = ts.add_rolling(out, "orders", [7], stats=("mean",))
     return out.select("date", "orders", "avg_order_value", "promo_orders", "day_of_week",

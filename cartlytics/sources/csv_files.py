@@ -56,3 +56,18 @@ def export_by_value(df: DataFrame, column: str, path: str) -> DataFrame:
     write_csv(rows.withColumn(folder_col, F.col(column)), path, partition_by=[folder_col])
     back = read_csv(df.sparkSession, path, df.schema.add(folder_col, T.StringType()))
     return back.groupBy(column).agg(F.count(F.lit(1)).alias("rows_written"))
+
+
+def read_orders_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (), timestamps: Sequence[str] = ()) -> DataFrame:
+    """Read a header CSV of orders: every field as text, names normalised, then typed.
+
+    Names are trimmed, lower-cased and spaces become ``_`` before any column is
+    looked up. Numbers and timestamps are parsed by pattern; text that does
+    not parse becomes null rather than failing the load.
+    """
+    from cartlytics.operators.cleaning import coerce_numerics, coerce_timestamps, normalize_column_names
+
+    raw = (spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false"}).option("multiLine", "true")
+                .csv(path))
+    named = normalize_column_names(raw)
+    return coerce_timestamps(coerce_numerics(named, numeric), timestamps)
