@@ -612,3 +612,22 @@ def approx_distinct_customers_report(spark: SparkSession, data_dir: str) -> Data
         F.col("area").isNotNull() & F.col("order_date").isNotNull() & F.col("customer_id_x").isNotNull())
     df = df.withColumn("month", F.date_format("order_date", "yyyy-MM"))
     return sketches.approx_distinct(df, ["area", "month"], "customer_id_x")
+
+
+def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of first orders and the share still ordering in each later month."""
+    from cartlytics.operators.customers import cohort_retention
+    return cohort_retention(_feed(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id_x, date_trunc('month', order_date)::DATE AS m FROM order_feed
+           WHERE customer_id_x IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id_x, min(m) AS cohort FROM a GROUP BY 1),
+n AS (SELECT c.cohort, a.m, count(*) AS active FROM a JOIN c ON a.customer_id_x = c.customer_id_x GROUP BY 1, 2),
+s AS (SELECT cohort, active AS size FROM n WHERE m = cohort)
+SELECT strftime(n.cohort, '%Y-%m') AS cohort, strftime(n.m, '%Y-%m') AS month,
+       ((year(n.m) - year(n.cohort)) * 12 + month(n.m) - month(n.cohort))::INTEGER AS months_since,
+       s.size::BIGINT AS cohort_size, n.active::BIGINT AS active_customers, n.active / s.size AS retention
+FROM n JOIN s ON n.cohort = s.cohort
+"""

@@ -374,3 +374,21 @@ SELECT strftime(promised_delivery_time, '%Y-%m') AS period, coalesce(sum(order_t
 FROM f WHERE category = 'Dairy & Breakfast' AND promised_delivery_time >= TIMESTAMP '2025-01-01 00:00:00'
 GROUP BY 1
 """
+
+
+def category_daily_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per exact category for every date of the table's range, empty days zero."""
+    feed = _feed(spark, data_dir)
+    return ts.daily_totals(feed, keys=["category"], whole_range_of=feed)
+
+
+CATEGORY_DAILY_DEMAND_SQL = f"""
+WITH {CLEAN_FEED},
+r AS (SELECT min(order_date)::DATE AS lo, max(order_date)::DATE AS hi FROM f),
+k AS (SELECT DISTINCT category FROM f WHERE category IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT k.category, unnest(generate_series(r.lo, r.hi, INTERVAL 1 DAY))::DATE AS date FROM k, r),
+d AS (SELECT category, order_date::DATE AS date, count(order_id) AS orders, coalesce(sum(order_total), 0) AS revenue
+      FROM f WHERE category IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT g.category, g.date, coalesce(d.orders, 0)::BIGINT AS orders, coalesce(d.revenue, 0)::DOUBLE AS revenue
+FROM g LEFT JOIN d ON g.category = d.category AND g.date = d.date
+"""

@@ -60,7 +60,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="cartlytics-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -70,7 +69,10 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    base = spark.conf.get(CHECKPOINT_CONF, None)
+    if not base:
+        # The SparkContext's folder ends in a per-application id; share its parent.
+        base = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
     return base.rstrip("/") + "/cartlytics-tables"
 
 

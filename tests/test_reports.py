@@ -40,6 +40,7 @@ CASES = [
     (r.filter_domain_report, r.FILTER_DOMAIN_SQL),
     (r.order_preview_report, r.ORDER_PREVIEW_SQL),
     (r.late_arrival_profile_report, r.LATE_ARRIVAL_PROFILE_SQL),
+    (r.cohort_retention_report, r.COHORT_RETENTION_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (s.regression_metrics_report, s.REGRESSION_METRICS_SQL),
     (s.select_best_model_report, s.SELECT_BEST_MODEL_SQL),
     (s.category_sales_trend_report, s.CATEGORY_SALES_TREND_SQL),
+    (s.category_daily_demand_report, s.CATEGORY_DAILY_DEMAND_SQL),
 ]
 
 
