@@ -11,12 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 __all__ = [
-    "col_of", "nan_to_null", "without_nans", "round_half_even", "trunc_long",
+    "wall_clock", "wall_clock_to_instant", "instant_to_wall_clock", "col_of", "nan_to_null", "without_nans", "round_half_even", "trunc_long",
     "weekday0", "weekend_flag", "week_ending_sunday", "month_end", "month_name",
     "weekday_name", "is_exactly", "count_where", "sum_or_zero", "double_columns",
 ]
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``), independent of the session zone."""
+    if hasattr(value, "strftime"):
+        text = value.strftime("%Y-%m-%d %H:%M:%S") if hasattr(value, "hour") else value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def wall_clock_to_instant(c: str | Column) -> Column:
+    """The instant whose UTC wall clock equals the given wall clock (exact, zone-free)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col_of(c)))
+
+
+def instant_to_wall_clock(c: str | Column) -> Column:
+    """The UTC wall clock of an instant, as ``timestamp_ntz`` (exact, zone-free)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -13,7 +13,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.functions import col_of, weekday0, weekend_flag, without_nans
+from cartlytics.functions import (col_of, instant_to_wall_clock, wall_clock, weekday0, weekend_flag,
+                                  without_nans)
 from cartlytics.operators.joins import broadcast_if_bounded
 
 
@@ -215,7 +216,7 @@ def filter_date_range(df: DataFrame, start, end, ts: str = "order_date") -> Data
     lo = datetime.combine(_as_date(start), datetime.min.time())
     hi = datetime.combine(_as_date(end) + timedelta(days=1), datetime.min.time())
     t = F.col(ts)
-    return df.where((t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz")))
+    return df.where((t >= wall_clock(lo)) & (t < wall_clock(hi)))
 
 
 def filter_values(df: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
@@ -230,7 +231,7 @@ def filter_timeframe(df: DataFrame, days: int | None, as_of, ts: str = "promised
     if days is None:
         return df
     start = _as_timestamp(as_of) - timedelta(days=days)
-    return df.where(F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+    return df.where(F.col(ts) >= wall_clock(start))
 
 
 def _as_timestamp(value) -> datetime:
@@ -275,10 +276,11 @@ def coerce_timestamps(df: DataFrame, columns: Sequence[str], formats: Sequence[s
     """
     def parse(c: str) -> Column:
         text = F.trim(F.col(c).cast("string"))
+        # Zoned text gives an instant; plain text is read as UTC. Either way the
+        # UTC wall clock is taken, so the session zone never matters.
         zoned = [F.try_to_timestamp(text, F.lit(f)) for f in zoned_formats]
-        plain = [F.try_to_timestamp(text, F.lit(f)) for f in formats]
-        return F.coalesce(*[z.cast("timestamp_ntz") for z in zoned],
-                          *[p.cast("timestamp_ntz") for p in plain])
+        plain = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f + "X")) for f in formats]
+        return F.coalesce(*[instant_to_wall_clock(t) for t in zoned + plain])
     return df.withColumns({c: parse(c) for c in columns if c in df.columns})
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartlytics.functions import is_exactly, sum_or_zero
+from cartlytics.functions import is_exactly, sum_or_zero, wall_clock
 
 ON_TIME = "On Time"
 
@@ -128,7 +128,7 @@ def repeat_row_rate(df: DataFrame, customer: str = "customer_id_x") -> DataFrame
 def new_customers(df: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Distinct customers registered at or after ``as_of`` − ``days``; no upper bound."""
     start = as_of - timedelta(days=days)
-    return (df.where(F.col("registration_date") >= F.lit(start).cast("timestamp_ntz"))
+    return (df.where(F.col("registration_date") >= wall_clock(start))
               .agg(F.count_distinct("customer_id_x").alias("new_customers")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartlytics.functions import month_name, round_half_even, week_ending_sunday, weekday_name
+from cartlytics.functions import month_name, round_half_even, wall_clock, week_ending_sunday, weekday_name
 
 
 def seasonal_naive(spark: SparkSession, orders: DataFrame, start: date, horizon: int = 240,
@@ -25,8 +25,7 @@ def seasonal_naive(spark: SparkSession, orders: DataFrame, start: date, horizon:
     scan); days without rows count 0.
     """
     lo = start - timedelta(days=season)
-    window_rows = orders.where((F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
-                               & (F.col(ts) < F.lit(start).cast("timestamp_ntz")))
+    window_rows = orders.where((F.col(ts) >= wall_clock(lo)) & (F.col(ts) < wall_clock(start)))
     counts = (window_rows.groupBy(F.to_date(ts).alias("_src"))
                          .agg(F.count("order_id").alias("_orders")))
     grid = spark.range(horizon).select(

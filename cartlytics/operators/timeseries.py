@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
-from cartlytics.functions import sum_or_zero, week_ending_sunday
+from cartlytics.functions import sum_or_zero, wall_clock, week_ending_sunday
 
 
 def series_window(keys: Sequence[str] = (), order: str = "date") -> WindowSpec:
@@ -226,7 +226,7 @@ def category_sales_trend(df: DataFrame, category: str, since, daily: bool = Fals
 
     Periods without rows are absent (no gap filling); there is no upper bound.
     """
-    rows = df.where((F.col("category") == category) & (F.col(ts) >= F.lit(since).cast("timestamp_ntz")))
+    rows = df.where((F.col("category") == category) & (F.col(ts) >= wall_clock(since)))
     period = F.date_format(ts, "yyyy-MM-dd" if daily else "yyyy-MM")
     return rows.groupBy(period.alias("period")).agg(sum_or_zero("order_total").alias("revenue"))
 

@@ -81,7 +81,11 @@ def parse_timestamp(text: Column) -> Column:
     day = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
     clock = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
     zone = F.regexp_extract(text, TIMESTAMP_PATTERN, 3)
-    local = F.try_to_timestamp(F.concat_ws(" ", day, clock), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # Built from its parts, so the session zone plays no role; impossible dates give null.
+    local = F.try_make_timestamp_ntz(
+        F.substring(day, 1, 4).cast("int"), F.substring(day, 6, 2).cast("int"), F.substring(day, 9, 2).cast("int"),
+        F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int"),
+        F.substring(clock, 7, 2).cast("decimal(16,6)"))
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = (F.when(zone.isin("", "Z"), F.lit(0))
                 .otherwise(sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from cartlytics.functions import is_exactly, nan_to_null
+from cartlytics.functions import instant_to_wall_clock, is_exactly, nan_to_null, wall_clock_to_instant
 
 LINE_KEYS = ("order_id", "product_id")
 
@@ -55,11 +55,11 @@ def current_lines_state(feed: DataFrame, keys: Sequence[str] = LINE_KEYS,
 
 
 def _with_event_time(feed: DataFrame, ts: str = "order_date") -> DataFrame:
-    """Watermarks need a zoned timestamp; in a UTC session the instants keep their wall clock."""
-    zone = feed.sparkSession.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError("streaming windows expect spark.sql.session.timeZone=UTC")
-    return feed.withColumn("_event_time", F.col(ts).cast("timestamp"))
+    """Watermarks need an instant: the one whose UTC wall clock is the order's wall clock.
+
+    Windows then align on wall-clock days and hours whatever the session zone.
+    """
+    return feed.withColumn("_event_time", wall_clock_to_instant(ts))
 
 
 def daily_totals_stream(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
@@ -72,7 +72,7 @@ def daily_totals_stream(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
                    .groupBy(F.window("_event_time", "1 day").alias("w"))
                    .agg(F.count("order_id").alias("orders"),
                         F.coalesce(F.sum(nan_to_null("order_total")), F.lit(0.0)).alias("revenue"))
-                   .select(F.to_date(F.col("w.start")).alias("date"), "orders", "revenue"))
+                   .select(F.to_date(instant_to_wall_clock("w.start")).alias("date"), "orders", "revenue"))
 
 
 def partner_minutes_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
@@ -86,7 +86,7 @@ def partner_minutes_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFram
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.avg(nan_to_null("delivery_time_minutes")).alias("mean_minutes"),
                         F.count_if(is_exactly("delivery_status_x", "On Time")).alias("on_time"))
-                   .select("delivery_partner_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                   .select("delivery_partner_id", instant_to_wall_clock("w.start").alias("window_start"),
                            "rows", "mean_minutes", "on_time"))
 
 
