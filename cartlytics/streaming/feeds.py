@@ -91,18 +91,41 @@ def partner_minutes_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFram
 
 
 class ChangeTable:
-    """Merge-on-read table fed by micro-batches: ``path/batch=<id>`` holds a batch's changes."""
+    """Merge-on-read table fed by micro-batches.
+
+    ``path/batch=<id>`` holds one micro-batch's changed rows. ``compact``
+    folds every batch up to an id into ``path/snapshot/upto=<id>``; reads
+    start from the newest snapshot and apply only later batches, so the cost
+    of reading stays bounded however long the stream runs. Nothing is
+    deleted: older batches and snapshots stay for audit and recovery.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark._jsparkSession.sessionState().newHadoopConf()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return p.getFileSystem(conf), p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p)
+
+    def _ids(self, folder: str, prefix: str) -> list[int]:
+        """Committed ids of ``folder/<prefix><id>`` sub-folders."""
+        fs, p = self._fs(folder)
+        if not fs.exists(p):
+            return []
+        ids = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and self._exists(f"{folder}/{name}/_SUCCESS"):
+                ids.append(int(name[len(prefix):]))
+        return sorted(ids)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changes once; a replayed batch id is skipped."""
@@ -111,23 +134,64 @@ class ChangeTable:
             return
         changes.write.mode("append").parquet(target)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_version")
+
     def current(self) -> DataFrame:
-        """The latest change of every key across committed batches."""
-        changes = self.spark.read.parquet(self.path)
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return (changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                       .drop("_r", "batch"))
+        """The latest change of every key: newest snapshot plus the batches after it."""
+        snapshots = self._ids(f"{self.path}/snapshot", "upto=")
+        batches = [b for b in self._ids(self.path, "batch=") if not snapshots or b > snapshots[-1]]
+        parts = []
+        if snapshots:
+            snap = self.spark.read.parquet(f"{self.path}/snapshot/upto={snapshots[-1]}")
+            parts.append(snap.withColumn("_version", F.lit(-1).cast("long")))
+        if batches:
+            changes = self.spark.read.option("basePath", self.path).parquet(
+                *[f"{self.path}/batch={b}" for b in batches])
+            parts.append(changes.withColumn("_version", F.col("batch").cast("long")).drop("batch"))
+        if not parts:
+            raise FileNotFoundError(f"no committed batches under {self.path}")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._latest(rows)
+
+    def pending_batches(self) -> int:
+        """Committed batches not yet folded into a snapshot."""
+        snapshots = self._ids(f"{self.path}/snapshot", "upto=")
+        return len([b for b in self._ids(self.path, "batch=") if not snapshots or b > snapshots[-1]])
+
+    def compact(self) -> int | None:
+        """Fold all committed batches into a new snapshot; returns its batch id."""
+        batches = self._ids(self.path, "batch=")
+        if not batches:
+            return None
+        upto = batches[-1]
+        target = f"{self.path}/snapshot/upto={upto}"
+        if not self._exists(f"{target}/_SUCCESS"):
+            self.current().write.mode("append").parquet(target)
+        return upto
+
+
+COMPACT_AFTER_BATCHES = 50
 
 
 def run_available(stream: DataFrame, table: ChangeTable, checkpoint: str,
-                  output_mode: str = "update") -> StreamingQuery:
-    """Process everything now in the landing folder, then stop; resumable from ``checkpoint``."""
+                  output_mode: str = "update", compact_after: int = COMPACT_AFTER_BATCHES) -> StreamingQuery:
+    """Process everything now in the landing folder, then stop; resumable from ``checkpoint``.
+
+    Once ``compact_after`` batches have piled up since the last snapshot, the
+    table is compacted.
+    """
     query = (stream.writeStream.outputMode(output_mode)
                    .option("checkpointLocation", checkpoint)
                    .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
+    if table.pending_batches() >= compact_after:
+        table.compact()
     return query
 
 

@@ -86,3 +86,16 @@ def test_replayed_batch_is_not_written_twice(spark):
     table.write_batch(df.withColumn("v", F.lit("b")), 1)
     assert spark.read.parquet(f"{run}/table").count() == 2
     assert [r.v for r in table.current().collect()] == ["b"]
+
+
+def test_compaction_keeps_the_current_state(spark):
+    run = new_run_dir(spark, "stream_test")
+    table = feeds.ChangeTable(spark, f"{run}/table", ["k"])
+    table.write_batch(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"), 0)
+    table.write_batch(spark.createDataFrame([(1, "b")], "k int, v string"), 1)
+    before = sorted(tuple(r) for r in table.current().collect())
+    assert table.compact() == 1
+    table.write_batch(spark.createDataFrame([(2, "c"), (3, "c")], "k int, v string"), 2)
+    after = sorted(tuple(r) for r in table.current().select("k", "v").collect())
+    assert before == [(1, "b"), (2, "a")]
+    assert after == [(1, "b"), (2, "c"), (3, "c")]
