@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 __all__ = [
-    "wall_clock", "wall_clock_to_instant", "instant_to_wall_clock", "col_of", "nan_to_null", "without_nans", "round_half_even", "trunc_long",
+    "wall_clock", "wall_clock_to_instant", "instant_to_wall_clock", "col_of", "nan_to_null", "without_nans", "round_half_even",
     "weekday0", "weekend_flag", "week_ending_sunday", "month_end", "month_name",
-    "weekday_name", "is_exactly", "count_where", "sum_or_zero", "double_columns",
+    "weekday_name", "is_exactly", "sum_or_zero", "double_columns",
 ]
 
 
@@ -66,11 +66,6 @@ def round_half_even(c: str | Column, digits: int = 0) -> Column:
     return F.rint(col_of(c) * scale) / scale
 
 
-def trunc_long(c: str | Column) -> Column:
-    """Truncate toward zero and return a long, like Python's ``int()``."""
-    return col_of(c).cast("long")
-
-
 def weekday0(c: str | Column) -> Column:
     """Day of week with Monday = 0 and Sunday = 6."""
     return F.weekday(col_of(c))
@@ -106,11 +101,6 @@ def is_exactly(c: str | Column, value: str) -> Column:
     return F.coalesce(col_of(c) == F.lit(value), F.lit(False))
 
 
-def count_where(cond: Column) -> Column:
-    """Rows where ``cond`` is true, 0 when none."""
-    return F.count_if(cond)
-
-
 def sum_or_zero(c: str | Column) -> Column:
     """Sum of non-null values, 0 (not null) when there are none."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0.0))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlytics.operators import timeseries as ts
+from cartlytics.operators.cleaning import drop_incomplete
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def feature_frame(daily: DataFrame, preset: FeaturePreset, keys: Sequence[str] =
         fill_cols = [n for n in names if n not in preset.calendar]
         out = ts.fill_forward_backward(out, fill_cols, keys)
     else:
-        out = out.dropna(subset=names)
+        out = drop_incomplete(out, names)
     return out.select(*keys, "date", *names, "label")
 
 

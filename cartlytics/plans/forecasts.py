@@ -140,9 +140,9 @@ def forecast_dashboard_v2_job(spark: SparkSession, data_dir: str, out_dir: str |
     fc = forecasting.recursive_from_model(daily, fitted[best], models.identity_scaler(names), names,
                                           HORIZON_RECURSIVE, floor=0.0)
     mean_value = prepared.select(F.avg("order_total")).scalar()
-    rows = fc.select("date", F.lit(best).alias("model"), "forecast",
-                     (F.col("forecast") * 0.9).alias("lower"), (F.col("forecast") * 1.1).alias("upper"),
-                     (F.col("forecast") * mean_value).alias("revenue"))
+    rows = planning.forecast_bands(fc, 10.0).select(
+        "date", F.lit(best).alias("model"), "forecast", "lower", "upper",
+        (F.col("forecast") * mean_value).alias("revenue"))
     result = write_table(rows, f"{out}/forecast")
     csv_files.write_csv(result.select("date", "forecast", "revenue").orderBy("date"), f"{out}/forecast_csv",
                         single_file=True)

@@ -117,3 +117,12 @@ def test_dirty_csv_round_trip(spark):
     assert rows["2"].order_total is None and rows["2"].order_date is None
     assert rows["3"].order_total is None and rows["3"].order_date == dt.datetime(2024, 1, 2, 10, 0)
     assert rows["4"].order_total == 245.5
+
+
+def test_dedupe_and_fill_keeps_latest_trimmed_row(spark):
+    # Invented customer rows: padded text, an older duplicate and a gap to fill.
+    rows = [(1, " Gold ", None, 1), (1, "Silver", "Pune", 2), (2, "  ", None, 1)]
+    df = spark.createDataFrame(rows, "id int, segment string, city string, seen int")
+    out = {r.id: r for r in cleaning.dedupe_and_fill(df, ["id"], "seen", {"city": "unknown"}).collect()}
+    assert (out[1].segment, out[1].city) == ("Silver", "Pune")
+    assert out[2].segment is None and out[2].city == "unknown"
