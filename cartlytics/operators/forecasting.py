@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from cartlytics.operators import features as feat
 from cartlytics.operators import modeling, models
 from cartlytics.operators import timeseries as ts
+from cartlytics.session import materialize
 
 GBT_SETTINGS = {
     # trees, depth, learning rate
@@ -185,7 +186,7 @@ def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: d
     recent = hist.where(F.col("date") > F.lit(history_end - timedelta(days=level_days)))
     level = (recent.groupBy(*keys).agg(F.avg("orders").alias("_level"))
                    .select(*keys, F.when(F.col("_level") > 0, F.col("_level")).otherwise(F.lit(1.0)).alias("level")))
-    scaled = hist.join(level, list(keys), "inner").withColumn("norm", F.col("orders") / F.col("level"))
+    scaled = materialize(hist.join(level, list(keys), "inner").withColumn("norm", F.col("orders") / F.col("level")))
     ff = feat.feature_frame(scaled, POOLED_PRESET, keys, causal=True, label="norm")
     names = POOLED_PRESET.feature_names()
     model = models.fit(estimator or models.gbt(trees, depth, rate), ff, names)

@@ -17,7 +17,7 @@ from cartlytics.operators import cleaning, forecasting, models, planning
 from cartlytics.operators import features as feat
 from cartlytics.operators import timeseries as ts
 from cartlytics.plans.preparation import write_table
-from cartlytics.session import new_run_dir
+from cartlytics.session import materialize, new_run_dir
 from cartlytics.sources import csv_files
 from cartlytics.sources.tables import read_order_feed
 
@@ -33,13 +33,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Sparse daily history (days with rows only) and its 'basic' features."""
-    daily = ts.daily_demand(_feed(spark, data_dir), drop_empty=True)
+    daily = materialize(ts.daily_demand(_feed(spark, data_dir), drop_empty=True))
     return daily, feat.feature_frame(daily, feat.BASIC)
 
 
 def compare_features(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Dense daily orders and the dashboard's comparison features."""
-    daily = ts.daily_totals(orders)
+    daily = materialize(ts.daily_totals(orders))
     return daily, feat.feature_frame(daily, feat.COMPARE)
 
 
@@ -53,7 +53,7 @@ def holdout_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five expanding-window folds; out-of-fold predictions are written, metrics returned."""
-    daily = ts.daily_demand(_feed(spark, data_dir))
+    daily = materialize(ts.daily_demand(_feed(spark, data_dir)))
     ff = feat.feature_frame(daily, feat.BACKTEST)
     out = out_dir or new_run_dir(spark, "cross_validation")
     oof = forecasting.cross_validate(ff, feat.BACKTEST.feature_names(), *forecasting.GBT_SETTINGS["backtest"])
@@ -77,7 +77,7 @@ def random_forest_holdout_forecast_report(spark: SparkSession, data_dir: str) ->
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised split-gain importance of each backtest feature."""
-    ff = feat.feature_frame(ts.daily_demand(_feed(spark, data_dir)), feat.BACKTEST)
+    ff = feat.feature_frame(materialize(ts.daily_demand(_feed(spark, data_dir))), feat.BACKTEST)
     names = feat.BACKTEST.feature_names()
     scaler = models.fit_scaler(ff, names)
     model = models.fit(models.gbt(*forecasting.GBT_SETTINGS["backtest"]), scaler.apply(ff, names), names)
@@ -110,7 +110,7 @@ def recursive_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """240-day forecast with frozen lag, window and covariate features."""
-    daily = ts.daily_demand(_feed(spark, data_dir))
+    daily = materialize(ts.daily_demand(_feed(spark, data_dir)))
     ff = feat.feature_frame(daily, feat.BACKTEST)
     return forecasting.frozen_forecast(ff, daily, feat.BACKTEST.feature_names(), feat.BACKTEST,
                                        *forecasting.GBT_SETTINGS["backtest"], horizon=HORIZON_FROZEN)
@@ -170,5 +170,5 @@ def area_daily_orders(orders: DataFrame) -> DataFrame:
 
 def per_area_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 28 days of orders for every area from one pooled boosted model."""
-    daily = area_daily_orders(_feed(spark, data_dir))
+    daily = materialize(area_daily_orders(_feed(spark, data_dir)))
     return forecasting.pooled_series_forecast(daily, ["area"], AREA_HISTORY_END, AREA_HORIZON)

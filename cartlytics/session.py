@@ -93,3 +93,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for small derived tables (daily series, feature rows) that several
+    fits and scorings read: they are computed once, and a lost executor
+    re-reads them instead of replaying the scan and aggregation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
