@@ -171,3 +171,29 @@ def yoy_revenue_growth(df: DataFrame, year: str = "order_year") -> DataFrame:
     return yearly.select(
         F.col(year).cast("int").alias("order_year"), "revenue",
         F.when(prev != 0, (F.col("revenue") - prev) * 100.0 / prev).alias("growth_pct"))
+
+
+def headline_figures(df: DataFrame, as_of: datetime, new_customer_days: int = 30,
+                     min_rating: float = 4.0) -> DataFrame:
+    """The table-wide headline figures in one aggregate pass.
+
+    Rows, customers, means, on-time, satisfaction and repeat-row rates, new
+    customers since ``as_of`` − ``new_customer_days`` and delivery efficiency,
+    each defined as in its own operator above.
+    """
+    start = as_of - timedelta(days=new_customer_days)
+    customer = F.col("customer_id_x")
+    dur, delay = F.col("delivery_duration"), F.col("delivery_delay")
+    ratio = F.try_divide(dur, dur + F.abs(delay))
+    n = F.count(F.lit(1))
+    customers = F.count_distinct(customer)
+    a = df.agg(
+        n.alias("total_rows"), customers.alias("distinct_customers"),
+        F.avg("order_total").alias("mean_order_value"), F.avg("rating").alias("mean_rating"),
+        F.avg("margin_percentage").alias("mean_margin_pct"), F.avg("distance_km").alias("mean_distance_km"),
+        _pct(F.count_if(is_exactly("delivery_status_x", ON_TIME)), n).alias("on_time_pct"),
+        _pct(F.count_if(F.col("rating") >= min_rating), n).alias("satisfaction_pct"),
+        _pct(n - customers - F.max(customer.isNull().cast("int")), n).alias("repeat_row_pct"),
+        F.count_distinct(F.when(F.col("registration_date") >= wall_clock(start), customer)).alias("new_customers"),
+        (F.avg(ratio) * 100.0).alias("efficiency_pct"))
+    return a

@@ -196,28 +196,18 @@ FROM l
 def executive_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the executive page's headline figures.
 
-    Each figure is a one-row aggregate; they are combined as scalar subqueries
-    so the row is assembled without joins.
+    The table-wide figures share one aggregate pass; the most common category
+    and the latest year's growth are grouped aggregates read as scalar
+    subqueries.
     """
     df = _feed(spark, data_dir)
-    ov = kpis.overview_kpis(df)
+    top_category = kpis.most_common_category(df).select("category").scalar()
     yoy = kpis.yoy_revenue_growth(df)
-    latest_growth = yoy.orderBy(F.desc("order_year")).limit(1).select("growth_pct")
-
-    def s(frame: DataFrame, column: str):
-        return frame.select(column).scalar()
-
-    return ov.select(
-        "total_rows", "distinct_customers", "mean_order_value", "mean_rating",
-        "mean_margin_pct", "mean_distance_km",
-        s(kpis.most_common_category(df), "category").alias("top_category"),
-        s(kpis.on_time_rate(df), "on_time_pct").alias("on_time_pct"),
-        s(kpis.satisfaction_rate(df), "satisfaction_pct").alias("satisfaction_pct"),
-        s(kpis.repeat_row_rate(df), "repeat_row_pct").alias("repeat_row_pct"),
-        s(kpis.new_customers(df, NEW_CUSTOMERS_AS_OF), "new_customers").alias("new_customers"),
-        s(kpis.delivery_efficiency(df), "efficiency_pct").alias("efficiency_pct"),
-        s(latest_growth, "growth_pct").alias("yoy_growth_pct"),
-    )
+    latest_growth = yoy.orderBy(F.desc("order_year")).limit(1).select("growth_pct").scalar()
+    return kpis.headline_figures(df, NEW_CUSTOMERS_AS_OF).select(
+        "total_rows", "distinct_customers", "mean_order_value", "mean_rating", "mean_margin_pct",
+        "mean_distance_km", top_category.alias("top_category"), "on_time_pct", "satisfaction_pct",
+        "repeat_row_pct", "new_customers", "efficiency_pct", latest_growth.alias("yoy_growth_pct"))
 
 
 EXECUTIVE_SUMMARY_SQL = f"""
