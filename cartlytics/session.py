@@ -2,7 +2,7 @@
 
 Every job writes its tables under one shared output root so that a lost
 executor never takes state with it. The root comes from the session: the
-``cartlytics.output.dir`` setting when given, else a folder inside the
+``spark.cartlytics.output.dir`` setting when given, else a folder inside the
 cluster's ``spark.checkpoint.dir``. Only when neither is set (a laptop or a
 test) is a private scratch folder created.
 """
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "cartlytics.output.dir"
+OUTPUT_DIR_CONF = "spark.cartlytics.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the library relies on: UTC wall clock, adaptive execution with

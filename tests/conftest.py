@@ -17,7 +17,7 @@ def spark():
     session = build_session("local[8]", "cartlytics-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "cartlytics.output.dir": f"{scratch}/tables",
+        "spark.cartlytics.output.dir": f"{scratch}/tables",
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
