@@ -133,11 +133,12 @@ def fit_recursive_model(ff: DataFrame, names: Sequence[str], estimator, scale: b
 
 def recursive_from_model(history: DataFrame, model, scaler: models.Scaler, names: Sequence[str],
                          horizon: int, floor: float | None = None, keys: Sequence[str] = (),
-                         value: str = "orders", value_scale: str | None = None) -> DataFrame:
+                         value: str = "orders", level_window: int | None = None,
+                         level_floor: float = 1.0) -> DataFrame:
     spark = history.sparkSession
     scorer = models.export_scorer(spark, model)
-    spec = models.recursive_spec(names, scaler, floor)
-    return models.recursive_forecast(history, scorer, spec, horizon, keys, value, value_scale)
+    spec = models.recursive_spec(names, scaler, floor, level_window, level_floor)
+    return models.recursive_forecast(history, scorer, spec, horizon, keys, value)
 
 
 # ---------------------------------------------------------------- model comparison
@@ -174,26 +175,26 @@ POOLED_PRESET = feat.FeaturePreset(("day_of_week", "is_weekend", "month"), (1, 7
 
 def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: date, horizon: int = 28,
                            trees: int = 60, depth: int = 5, rate: float = 0.1, level_days: int = 28,
-                           estimator=None) -> DataFrame:
+                           level_floor: float = 0.25, estimator=None) -> DataFrame:
     """One boosted model for many daily series, rolled forward per series.
 
-    Every feature is causal (lags and rolling means end the day before the
-    date predicted). Values are divided by each series' mean over its last
-    ``level_days`` days, so one model serves series of very different size;
-    forecasts are scaled back and floored at zero.
+    Every feature is causal: lags and rolling means end the day before the
+    date predicted. Each row is expressed relative to its own level, the mean
+    of the ``level_days`` days before it (at least ``level_floor``), so one
+    model serves series of very different size and no row sees a later value.
+    The recursion recomputes the level from history and predictions;
+    forecasts are floored at zero.
     """
-    hist = daily.where(F.col("date") <= F.lit(history_end))
-    recent = hist.where(F.col("date") > F.lit(history_end - timedelta(days=level_days)))
-    level = (recent.groupBy(*keys).agg(F.avg("orders").alias("_level"))
-                   .select(*keys, F.when(F.col("_level") > 0, F.col("_level")).otherwise(F.lit(1.0)).alias("level")))
-    scaled = materialize(hist.join(level, list(keys), "inner").withColumn("norm", F.col("orders") / F.col("level")))
-    ff = feat.feature_frame(scaled, POOLED_PRESET, keys, causal=True, label="norm")
+    hist = materialize(daily.where(F.col("date") <= F.lit(history_end)))
+    ff = feat.feature_frame(hist, POOLED_PRESET, keys, causal=True, label="orders")
     names = POOLED_PRESET.feature_names()
+    level = F.greatest(F.col(f"rolling_mean_{level_days}"), F.lit(float(level_floor)))
+    relative = [n for n in names if n.startswith(("lag_", "rolling_"))]
+    ff = ff.withColumn("_level", level).withColumns(
+        {**{n: F.col(n) / F.col("_level") for n in relative}, "label": F.col("label") / F.col("_level")})
     model = models.fit(estimator or models.gbt(trees, depth, rate), ff, names)
-    scorer = models.export_scorer(daily.sparkSession, model)
-    spec = models.recursive_spec(names, None, floor=0.0)
-    out = models.recursive_forecast(scaled, scorer, spec, horizon, keys, "orders", "level")
-    return out
+    return recursive_from_model(hist, model, models.identity_scaler(names), names, horizon, floor=0.0,
+                                keys=keys, level_window=level_days, level_floor=level_floor)
 
 
 def seasonal_repeat(daily: DataFrame, keys: Sequence[str], history_end: date, horizon: int = 28,
