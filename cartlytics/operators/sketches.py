@@ -11,19 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlytics.operators.joins import broadcast_if_bounded
 
-def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float] = (0.5, 0.9, 0.99),
-                     accuracy: int = 10_000) -> DataFrame:
-    """Per key: exact count and approximate quantiles that are values of the data.
 
-    With ``accuracy`` = 10,000 the rank error is at most 1/10,000 of the rows.
+def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float] = (0.5, 0.9, 0.99),
+                     accuracy: int = 10_000, tolerance: float = 0.01) -> DataFrame:
+    """Per key: exact count and quantiles that are values of the data.
+
+    A quantile summary (rank error at most 1/``accuracy``) proposes a few
+    candidates around each target. One more pass counts exactly how many
+    values lie at or below each candidate, and the candidate whose share is
+    closest to the target wins, so tied values never push the answer past
+    ``tolerance``. The candidate table has one row per key and joins back
+    behind a size check.
     """
     v = F.col(value)
-    rows = df.where(F.col(key).isNotNull() & v.isNotNull() & ~F.isnan(v))
-    a = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
-                              F.percentile_approx(v, list(probs), accuracy).alias("_q"))
-    names = [f"p{int(round(p * 100))}" for p in probs]
-    return a.select(key, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    rows = df.where(F.col(key).isNotNull() & v.isNotNull() & ~F.isnan(v)).select(key, v.alias("_v"))
+    offsets = (-0.9 * tolerance, -0.5 * tolerance, 0.0)
+    grid = [min(1.0, max(0.0, q + o)) for q in probs for o in offsets]
+    est = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
+                                F.percentile_approx("_v", grid, accuracy).alias("_cand"))
+    cands = broadcast_if_bounded(est.select(key, "_cand"))
+    counts = (rows.join(cands, key)
+                  .groupBy(key).agg(*[F.count_if(F.col("_v") <= F.col("_cand")[i]).alias(f"_le{i}")
+                                      for i in range(len(grid))]))
+    out = est.join(counts, key)
+    picks = []
+    for j, q in enumerate(probs):
+        options = [F.struct(F.abs(F.col(f"_le{i}") / F.col("rows") - q).alias("gap"),
+                            F.col("_cand")[i].alias("value"))
+                   for i in range(j * len(offsets), (j + 1) * len(offsets))]
+        picks.append(F.array_min(F.array(*options))["value"].alias(f"p{int(round(q * 100))}"))
+    return out.select(key, "rows", *picks)
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01,

@@ -568,6 +568,28 @@ def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feed_quality_report(read_order_feed(spark, data_dir, nan_as_null=False))
 
 
+def _quality_sql() -> str:
+    from cartlytics.plans.sqlparts import FLOAT_COLUMNS
+    from cartlytics.sources.tables import ORDER_FEED_COLUMNS
+
+    parts = []
+    for i, c in enumerate(ORDER_FEED_COLUMNS, start=1):
+        nans = f"count(*) FILTER (WHERE isnan({c}))" if c in FLOAT_COLUMNS else "0"
+        parts.append(f"SELECT {i} AS position, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {nans} AS nans, "
+                     f"count(DISTINCT {c}) AS distinct_values FROM order_feed")
+    return ("WITH per_column AS (" + " UNION ALL ".join(parts) + "),\n"
+            "copies AS (SELECT (SELECT count(*) FROM order_feed) AS n, "
+            "(SELECT count(*) FROM (SELECT DISTINCT * FROM order_feed)) AS d, "
+            "(SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM order_feed)) AS k)\n"
+            "SELECT position::INTEGER AS position, column_name, rows::BIGINT AS rows, nulls::BIGINT AS nulls, "
+            "nans::BIGINT AS nans, distinct_values::BIGINT AS distinct_values, (n - d)::BIGINT AS exact_copies, "
+            "(d - k)::BIGINT AS resent_versions FROM per_column, copies")
+
+
+FEED_QUALITY_REPORT_SQL = _quality_sql()
+
+
 def late_arrival_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows reach the landing table, per order month."""
     return profiling.late_arrival_profile(read_order_feed(spark, data_dir, nan_as_null=False))

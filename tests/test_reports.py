@@ -41,6 +41,7 @@ CASES = [
     (r.order_preview_report, r.ORDER_PREVIEW_SQL),
     (r.late_arrival_profile_report, r.LATE_ARRIVAL_PROFILE_SQL),
     (r.cohort_retention_report, r.COHORT_RETENTION_SQL),
+    (r.feed_quality_report_job, r.FEED_QUALITY_REPORT_SQL),
 ]
 
 
@@ -52,3 +53,36 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_approximate_quantiles_stay_within_rank_error(spark, request, which):
+    import numpy as np
+
+    odd = request.getfixturevalue(which)
+    got = r.approx_order_value_quantiles_report(spark, odd).toPandas().set_index("area")
+    raw = r._feed(spark, odd).select("area", "order_total").where("area IS NOT NULL AND order_total IS NOT NULL")
+    pdf = raw.toPandas()
+    for area, g in pdf.groupby("area"):
+        v = np.sort(g["order_total"].to_numpy())
+        row = got.loc[area]
+        assert row["rows"] == len(v)
+        shares = np.searchsorted(v, v, side="right") / len(v)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert row[col] in set(v)
+            frac = np.searchsorted(v, row[col], side="right") / len(v)
+            if (np.abs(shares - q) <= 0.01).any():
+                assert abs(frac - q) <= 0.01 + 1e-12, (area, col)
+
+
+def test_approximate_distinct_customers_error_bounds(spark, sf001):
+    got = r.approx_distinct_customers_report(spark, sf001).toPandas()
+    pdf = r._feed(spark, sf001).where("area IS NOT NULL AND order_date IS NOT NULL AND customer_id_x IS NOT NULL") \
+        .selectExpr("area", "date_format(order_date, 'yyyy-MM') AS month", "customer_id_x").toPandas()
+    exact = pdf.groupby(["area", "month"]).agg(rows=("customer_id_x", "size"), customers=("customer_id_x", "nunique"))
+    merged = got.set_index(["area", "month"]).join(exact, rsuffix="_exact")
+    assert len(merged) == len(exact) and (merged["rows"] == merged["rows_exact"]).all()
+    rel = (merged["customers"] - merged["customers_exact"]).abs() / merged["customers_exact"]
+    assert (rel <= 0.15).all() and (rel <= 0.05).mean() >= 0.95
+    small = merged["customers_exact"] < 100
+    assert (merged.loc[small, "customers"] == merged.loc[small, "customers_exact"]).all()
