@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,15 +170,19 @@ class ExportLoader:
 
     def load(self, lines: DataFrame) -> str | None:
         """Parse and store every batch not yet committed; returns the run id or None."""
-        new = lines.join(self.loaded_batches(), "batch_id", "left_anti")
-        batches = new.select("batch_id").distinct()
-        if batches.isEmpty():
-            return None
-        run = uuid.uuid4().hex
-        typed, quarantine = parse_export_lines(new)
-        typed.write.mode("errorifexists").parquet(f"{self.target}/typed/run={run}")
-        quarantine.write.mode("errorifexists").parquet(f"{self.target}/quarantine/run={run}")
-        batches.write.mode("errorifexists").parquet(f"{self.target}/batches/run={run}")
+        # The new lines feed three writes; keep them for this load only.
+        new = lines.join(self.loaded_batches(), "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batches = new.select("batch_id").distinct()
+            if batches.isEmpty():
+                return None
+            run = uuid.uuid4().hex
+            typed, quarantine = parse_export_lines(new)
+            typed.write.mode("errorifexists").parquet(f"{self.target}/typed/run={run}")
+            quarantine.write.mode("errorifexists").parquet(f"{self.target}/quarantine/run={run}")
+            batches.write.mode("errorifexists").parquet(f"{self.target}/batches/run={run}")
+        finally:
+            new.unpersist()
         self.spark.createDataFrame([(True,)], "committed boolean").write.mode("errorifexists").parquet(
             f"{self.target}/commits/run={run}")
         return run
