@@ -172,3 +172,30 @@ def per_area_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataF
     """Next 28 days of orders for every area from one pooled boosted model."""
     daily = materialize(area_daily_orders(_feed(spark, data_dir)))
     return forecasting.pooled_series_forecast(daily, ["area"], AREA_HISTORY_END, AREA_HORIZON)
+
+
+CATEGORY_HISTORY_END = date(2025, 12, 31)
+
+
+def catalog_category_daily_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Dense daily orders per catalog category over the whole table's date range.
+
+    The category comes from the product catalog by product id, so case and
+    spacing variants of the exported text fall into one series; lines whose
+    product is not in the catalog keep their trimmed exported category.
+    """
+    from cartlytics.operators.joins import broadcast_if_bounded
+
+    cat = catalog.select("product_id", F.col("category").alias("_catalog_category"))
+    named = (orders.join(broadcast_if_bounded(cat), "product_id", "left")
+                   .withColumn("category", F.coalesce("_catalog_category", F.trim("category")))
+                   .drop("_catalog_category"))
+    return ts.daily_totals(named, keys=["category"], whole_range_of=orders).select("category", "date", "orders")
+
+
+def per_category_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 28 days of orders for every catalog category from one pooled boosted model."""
+    from cartlytics.sources.tables import read_product_catalog
+
+    daily = materialize(catalog_category_daily_orders(_feed(spark, data_dir), read_product_catalog(spark, data_dir)))
+    return forecasting.pooled_series_forecast(daily, ["category"], CATEGORY_HISTORY_END, AREA_HORIZON)

@@ -175,3 +175,21 @@ def test_pooled_area_forecast_beats_repeating_last_four_weeks(spark, sf001):
 
     assert fc.where(F.col("forecast") < 0).count() == 0
     assert err(fc) <= 1.2 * err(naive)
+
+
+def test_pooled_category_forecast_beats_repeating_last_four_weeks(spark, sf001):
+    from cartlytics.sources.tables import read_product_catalog
+
+    daily = fp.catalog_category_daily_orders(read_order_feed(spark, sf001),
+                                             read_product_catalog(spark, sf001)).cache()
+    assert daily.select("category").distinct().count() <= 13
+    cut = date(2025, 12, 3)
+    fc = forecasting.pooled_series_forecast(daily, ["category"], cut, 28)
+    naive = forecasting.seasonal_repeat(daily.where(F.col("date") <= cut), ["category"], cut, 28)
+    actual = daily.where((F.col("date") > cut) & (F.col("date") <= date(2025, 12, 31)))
+
+    def err(f):
+        return actual.join(f, ["category", "date"]).agg(F.sum(F.abs(F.col("orders") - F.col("forecast")))).first()[0]
+
+    assert fc.count() == 28 * daily.select("category").distinct().count()
+    assert err(fc) <= 1.2 * err(naive)
