@@ -1,8 +1,8 @@
 """Forecast feature tables built from a daily demand series.
 
 Presets describe the feature sets used by the dashboards and the batch
-backtest. ``reference`` features follow the original definitions, which let
-rolling windows and same-day covariates see the day being predicted;
+backtest. Same-day features let rolling windows and covariates see the day
+being predicted (the backtest's definition, kept for comparability);
 ``causal`` features use only values from before that day.
 """
 
