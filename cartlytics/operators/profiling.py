@@ -72,8 +72,9 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     """
     vals = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # One subquery for both bounds; every use below shares it.
+    bounds = stats.select(F.struct("lo", "hi")).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     nbins = F.when(hi == lo, F.lit(1)).otherwise(F.lit(bins))
     idx = F.when(hi == lo, F.lit(1)).otherwise(
