@@ -51,8 +51,9 @@ def quartile_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
 
 
 def _inside(column: str, fences: DataFrame) -> Column:
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
+    # One subquery for both fences.
+    both = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
+    lo, hi = both.getField("lower_fence"), both.getField("upper_fence")
     c = F.col(column)
     return c.isNull() | ((c >= lo) & (c <= hi))
 
@@ -76,8 +77,8 @@ def outlier_fence_report(df: DataFrame, columns: Sequence[str], k: float = 1.5)
     for step, c in enumerate(columns, start=1):
         fences = quartile_fences(current, c, k)
         inside = _inside(c, fences)
-        rows_in = current.select(F.count(F.lit(1))).scalar()
-        rows_dropped = current.select(F.count_if(~inside)).scalar()
+        counts = current.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(~inside).alias("d"))).scalar()
+        rows_in, rows_dropped = counts.getField("n"), counts.getField("d")
         reports.append(
             fences.select(
                 F.lit(step).cast("int").alias("step"), F.lit(c).alias("column_name"),
