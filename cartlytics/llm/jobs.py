@@ -15,11 +15,13 @@ from .near_duplicates import link_near_duplicates
 from .pieces import encode_and_restore
 from .repeated_passages import remove_repeats
 from .sharding import shard_documents
+from .token_files import write_and_read_tokens
 from .toxicity import score_toxicity
 from .url_rules import judge_urls
 from .vector_search import search_vectors
 
 SHARDS = 24
+END_ID = 2  # closes every document in token files
 QUERY_EVERY = 100  # vectors whose id it divides are searched for
 
 URL_RULES = [  # host with all its subdomains, path prefix, verdict
@@ -85,3 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, with the text decoded from them."""
     return encode_and_restore(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from new token files."""
+    return write_and_read_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
