@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import store
-from .text_kernels import byte_class, find_words, lower_ascii, prefix_hashes, range_hashes, text_slices
+from .text_kernels import byte_class, find_words, lower_ascii, prefix_hashes, range_hashes, spread_ranges, text_slices
 
 EXAMPLES = 4000  # labelled examples of each label, the most that are learned from
 TERMS = 4096  # size of the vocabulary, the most telling terms first
@@ -27,6 +27,7 @@ BEGINNINGS = (4, 5, 6)  # bytes of a word that count as terms of their own
 NEIGHBOURS = 15
 BLOCK = 64  # examples in a block of the index
 LEAST_TEXTS = 4
+LIFT = 3.0  # how many times as common a term must be among toxic examples
 LEVELS = 4
 LEVEL_BITS = np.uint64(LEVELS - 1)  # a term's level lies in the lowest bits of its hash
 
@@ -65,9 +66,10 @@ def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Hashes of terms that toxic examples hold more often than chance explains.
+    """Hashes of terms that toxic examples hold far more often than chance explains.
 
-    The bar for the likelihood ratio rises with the number of terms tried.
+    The bar for the likelihood ratio rises with the number of terms tried. The
+    least lift keeps out everyday words, which longer texts merely hold more of.
     """
     counts = store(examples.select("toxic", "text").mapInArrow(term_counts, "term long, toxic long, clean long")
                    .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -83,7 +85,7 @@ def telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray
 
     ratio = 2 * (part(a, n_toxic) + part(b, n_clean))
     tried = counts.count()
-    chosen = (counts.where(a / n_toxic > b / max(1, n_clean)).select("term", ratio.alias("ratio"))
+    chosen = (counts.where(a / n_toxic >= LIFT * b / max(1, n_clean)).select("term", ratio.alias("ratio"))
               .where(F.col("ratio") > 2 * float(np.log(max(2, tried)))).orderBy(F.desc("ratio"), "term").limit(TERMS))
     return np.sort(np.array([r["term"] for r in chosen.collect()], np.int64).view(np.uint64))
 
@@ -127,11 +129,10 @@ def term_vectors(vocabulary: np.ndarray):
 @dataclass
 class ExampleIndex:
     """Inverted lists of the examples' unit vectors, with each block's largest weight per term."""
-    rows: list[np.ndarray]  # per term, the examples that hold it
-    weights: list[np.ndarray]
-    edges: np.ndarray  # per term and block, where the block begins in the term's list
+    rows: np.ndarray  # the examples that hold each term, term by term
+    weights: np.ndarray
+    edges: np.ndarray  # where each block begins in each term's list
     largest: np.ndarray  # per term and block
-    size: int
 
     @classmethod
     def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> ExampleIndex:
@@ -139,29 +140,27 @@ class ExampleIndex:
         row = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
         weight = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
         order = np.lexsort((row, term))
-        cut = np.searchsorted(term[order], np.arange(1, terms))
-        rows, weights = np.split(row[order], cut), np.split(weight[order], cut)
         blocks = len(vectors) // BLOCK + 1
         largest = np.zeros((terms, blocks))
         np.maximum.at(largest, (term, row // BLOCK), weight)
-        edges = np.stack([np.searchsorted(r, np.arange(blocks + 1) * BLOCK) for r in rows])
-        return cls(rows, weights, edges, largest, len(vectors))
+        starts = np.arange(terms)[:, None] * (blocks * BLOCK) + np.arange(blocks + 1) * BLOCK
+        return cls(row[order], weight[order], np.searchsorted((term * (blocks * BLOCK) + row)[order], starts), largest)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest positive cosine, exactly; ties to the earlier example.
+        """The ``k`` examples of highest positive cosine, exactly.
 
         Blocks are read from the highest possible score down until none left
-        can reach the kth best.
+        can beat the kth best.
         """
         bound = weights @ self.largest[terms]
         best, scores = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < scores[-1] - 1e-12:
+            if bound[block] <= 0 or len(best) == k and bound[block] <= scores[-1] + 1e-12:
                 break
-            total = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                a, b = self.edges[t, block], self.edges[t, block + 1]
-                total[self.rows[t][a:b] - block * BLOCK] += w * self.weights[t][a:b]
+            starts = self.edges[terms, block]
+            sizes = self.edges[terms, block + 1] - starts
+            at = spread_ranges(starts, sizes)
+            total = np.bincount(self.rows[at] - block * BLOCK, self.weights[at] * np.repeat(weights, sizes), BLOCK)
             hit = np.flatnonzero(total > 0)
             best, scores = np.concatenate([best, hit + block * BLOCK]), np.concatenate([scores, total[hit]])
             order = np.lexsort((best, -np.round(scores, 12)))[:k]
