@@ -13,9 +13,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlytics.session import new_run_dir
 from cartlytics.functions import (col_of, instant_to_wall_clock, wall_clock, weekday0, weekend_flag,
                                   without_nans)
-from cartlytics.operators.joins import broadcast_if_bounded
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
@@ -111,13 +111,17 @@ def customer_tenure(df: DataFrame, customer: str = "customer_id_x", ts: str = "o
     """Attach each customer's first order time and whole days since it.
 
     The first order time is an aggregate per customer (partial aggregation
-    absorbs a hot customer) joined back; adaptive skew-join handling splits
-    the hot customer's rows on the large side. A null customer or time gives
-    null for both columns.
+    absorbs a hot customer), stored and joined back. Both join sides are then
+    plain shuffles, so adaptive execution can split the hot customer's rows;
+    rows without a customer are spread by their order. A null customer or time
+    gives null for both columns.
     """
-    firsts = (df.where(F.col(customer).isNotNull())
-                .groupBy(customer).agg(F.min(ts).alias("_first")))
-    joined = df.join(firsts, on=customer, how="left")
+    path = new_run_dir(df.sparkSession, "customer_first_orders")
+    (df.where(F.col(customer).isNotNull()).groupBy(customer).agg(F.min(ts).alias("_first"))
+       .withColumn("_spread", F.lit(0)).write.parquet(path))
+    firsts = df.sparkSession.read.parquet(path)
+    spread = F.when(F.col(customer).isNull(), F.pmod(F.xxhash64(F.col(ts)), F.lit(1000)).cast("int")).otherwise(F.lit(0))
+    joined = df.withColumn("_spread", spread).join(firsts, on=[customer, "_spread"], how="left")
     first = F.when(F.col(ts).isNotNull(), F.col("_first"))
     return (joined
             .withColumn("first_order_date", first)
@@ -182,7 +186,7 @@ def fill_from_catalog(df: DataFrame, catalog: DataFrame,
                       columns: Sequence[str] = CATALOG_FILLS, key: str = "product_id") -> DataFrame:
     """Take null product attributes from the catalog row with the same product id."""
     cat = catalog.select(key, *[F.col(c).alias(f"_cat_{c}") for c in columns])
-    joined = df.join(broadcast_if_bounded(cat), on=key, how="left")
+    joined = df.join(cat, on=key, how="left")
     return (joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_cat_{c}")) for c in columns})
                   .select(*df.columns))
 

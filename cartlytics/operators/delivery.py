@@ -62,6 +62,16 @@ def most_reliable_delivery(stats: DataFrame, key: str, k: int = 10) -> DataFrame
                        [key, "on_time_fraction", "mean_minutes", "rows"])
 
 
+def partner_load_skew(df: DataFrame) -> DataFrame:
+    """Rows per day and delivery partner, their share of the day and the busiest partner's share."""
+    rows = (df.where(F.col("delivery_partner_id").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy(F.to_date("order_date").alias("date"), "delivery_partner_id")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    day = Window.partitionBy("date")  # one row per partner
+    return (rows.withColumn("share", F.col("rows") / F.sum("rows").over(day))
+                .withColumn("busiest_share", F.max("rows").over(day) / F.sum("rows").over(day)))
+
+
 def peak_order_hour(df: DataFrame, ts: str = "order_date") -> DataFrame:
     """Hour of day with the most rows; ties go to the smallest hour."""
     return (df.where(F.col(ts).isNotNull())

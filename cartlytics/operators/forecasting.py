@@ -97,7 +97,7 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
     m = modeling.regression_metrics(oof, ["fold"], 1).select(
         "fold", F.col("n").alias("n_test"), "r2", "mae", "mape", "rmse")
     # One row per fold: the mean row is an aggregate over a handful of rows.
-    mean = m.agg(F.lit(0).cast("int").alias("fold"), F.sum("n_test").cast("long").alias("n_test"),
+    mean = m.agg(F.lit(0).cast("int").alias("fold"), F.avg("n_test").cast("long").alias("n_test"),
                  F.avg("r2").alias("r2"), F.avg("mae").alias("mae"), F.avg("mape").alias("mape"),
                  F.avg("rmse").alias("rmse"))
     return m.unionByName(mean)
@@ -185,7 +185,8 @@ def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: d
     The recursion recomputes the level from history and predictions;
     forecasts are floored at zero.
     """
-    hist = materialize(daily.where(F.col("date") <= F.lit(history_end)))
+    known = daily.where(F.col("date") <= F.lit(history_end))
+    hist = materialize(extend_with_zeros(known, keys, history_end))
     ff = feat.feature_frame(hist, POOLED_PRESET, keys, causal=True, label="orders")
     names = POOLED_PRESET.feature_names()
     level = F.greatest(F.col(f"rolling_mean_{level_days}"), F.lit(float(level_floor)))
@@ -197,6 +198,14 @@ def pooled_series_forecast(daily: DataFrame, keys: Sequence[str], history_end: d
                                 keys=keys, level_window=level_days, level_floor=level_floor)
 
 
+def extend_with_zeros(daily: DataFrame, keys: Sequence[str], end: date) -> DataFrame:
+    """Days without orders from the day after each series' last one up to ``end``."""
+    missing = (daily.groupBy(*keys).agg(F.max("date").alias("_last")).where(F.col("_last") < F.lit(end))
+                    .select(*keys, F.explode(F.sequence(F.date_add("_last", 1), F.lit(end))).alias("date"),
+                            F.lit(0).cast(daily.schema["orders"].dataType).alias("orders")))
+    return daily.unionByName(missing, allowMissingColumns=True)
+
+
 def seasonal_repeat(daily: DataFrame, keys: Sequence[str], history_end: date, horizon: int = 28,
                     season: int = 28) -> DataFrame:
     """Each series' last ``season`` days repeated forward: the naive benchmark."""

@@ -136,10 +136,10 @@ def customer_retention(df: DataFrame) -> DataFrame:
     """Customers with more than one distinct order, and with exactly one."""
     per_customer = (df.where(F.col("customer_id_x").isNotNull())
                       .groupBy("customer_id_x")
-                      .agg(F.count_distinct("order_id").alias("orders")))
+                      .agg(F.min("order_id").alias("first"), F.max("order_id").alias("last")))
     return per_customer.agg(
-        F.count_if(F.col("orders") > 1).alias("repeat_customers"),
-        F.count_if(F.col("orders") == 1).alias("single_order_customers"),
+        F.count_if(F.col("first") < F.col("last")).alias("repeat_customers"),
+        F.count_if(F.col("first") == F.col("last")).alias("single_order_customers"),
     )
 
 

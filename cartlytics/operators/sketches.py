@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.operators.joins import broadcast_if_bounded
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float] = (0.5, 0.9, 0.99),
@@ -31,7 +30,7 @@ def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]
     grid = [min(1.0, max(0.0, q + o)) for q in probs for o in offsets]
     est = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
                                 F.percentile_approx("_v", grid, accuracy).alias("_cand"))
-    cands = broadcast_if_bounded(est.select(key, "_cand"))
+    cands = est.select(key, "_cand")
     counts = (rows.join(cands, key)
                   .groupBy(key).agg(*[F.count_if(F.col("_v") <= F.col("_cand")[i]).alias(f"_le{i}")
                                       for i in range(len(grid))]))

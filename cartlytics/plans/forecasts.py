@@ -184,10 +184,9 @@ def catalog_category_daily_orders(orders: DataFrame, catalog: DataFrame) -> Data
     spacing variants of the exported text fall into one series; lines whose
     product is not in the catalog keep their trimmed exported category.
     """
-    from cartlytics.operators.joins import broadcast_if_bounded
 
     cat = catalog.select("product_id", F.col("category").alias("_catalog_category"))
-    named = (orders.join(broadcast_if_bounded(cat), "product_id", "left")
+    named = (orders.join(cat, "product_id", "left")
                    .withColumn("category", F.coalesce("_catalog_category", F.trim("category")))
                    .drop("_catalog_category"))
     return ts.daily_totals(named, keys=["category"], whole_range_of=orders).select("category", "date", "orders")

@@ -299,6 +299,38 @@ FROM s ORDER BY on_time_fraction DESC, delivery_partner_id LIMIT 10
 """
 
 
+def area_delivery_leaders_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten areas with the fastest mean delivery and the ten most reliable ones."""
+    stats = delivery.area_delivery_stats(_feed(spark, data_dir))
+    columns = ["rank", "area", "mean_minutes", "on_time_fraction", "rows"]
+    fastest = delivery.fastest_delivery(stats, "area").select(F.lit("fastest").alias("ranking"), *columns)
+    reliable = delivery.most_reliable_delivery(stats, "area").select(F.lit("most_reliable").alias("ranking"), *columns)
+    return fastest.unionByName(reliable)
+
+
+AREA_DELIVERY_LEADERS_SQL = f"""
+WITH s AS ({_group_stats_sql("area")}), r AS (
+  SELECT 'fastest' AS ranking, row_number() OVER (ORDER BY mean_minutes, area)::INTEGER AS rank, *
+  FROM s WHERE mean_minutes IS NOT NULL
+  UNION ALL
+  SELECT 'most_reliable', row_number() OVER (ORDER BY on_time_fraction DESC, area)::INTEGER, * FROM s)
+SELECT ranking, rank, area, mean_minutes, on_time_fraction, rows FROM r WHERE rank <= 10
+"""
+
+
+def partner_load_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each day's order rows fall on delivery partners."""
+    return delivery.partner_load_skew(_feed(spark, data_dir))
+
+
+PARTNER_LOAD_SKEW_SQL = """
+WITH r AS (SELECT order_date::DATE AS date, delivery_partner_id, count(*)::BIGINT AS rows FROM order_feed
+           WHERE order_date IS NOT NULL AND delivery_partner_id IS NOT NULL GROUP BY ALL)
+SELECT date, delivery_partner_id, rows, rows / sum(rows) OVER d AS share, max(rows) OVER d / sum(rows) OVER d AS busiest_share
+FROM r WINDOW d AS (PARTITION BY date)
+"""
+
+
 def peak_order_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour of day with the most order rows."""
     return delivery.peak_order_hour(_feed(spark, data_dir))

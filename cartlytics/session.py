@@ -9,7 +9,6 @@ test) is a private scratch folder created.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,9 +52,9 @@ def build_session(master: str | None = None, app_name: str = "cartlytics",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir`` from the session. If the cluster names none,
-    a private scratch folder is made once for this session, which is only
-    suitable for local runs and tests.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, a local
+    session gets a private scratch folder; on a cluster that is an error, since
+    executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,6 +62,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cartlytics-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -85,20 +86,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stable_dir(spark: SparkSession, name: str) -> str:
-    """A fixed folder for state that must survive reruns and restarts."""
-    return f"{output_root(spark)}/{name}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 

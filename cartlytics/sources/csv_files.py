@@ -18,7 +18,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -26,13 +25,26 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# An empty text is written as a pair of quotes. The reader turns it into a
+# mark of its own first, since it takes a plain empty field for null.
+EMPTY_MARK = "\x00empty"
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
+
+
+def with_empty_texts(df: DataFrame) -> DataFrame:
+    """Texts that were read as the empty mark as empty texts."""
+    return df.select([F.when(F.col(f"`{f.name}`") == EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                      if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
               single_file: bool = False, max_records_per_file: int = 1_000_000) -> None:
     """Write ``df`` as header CSV; optionally one file (for small result tables)."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("errorifexists").options(**CSV_OPTIONS).option(
-        "maxRecordsPerFile", max_records_per_file)
+    writer = out.write.mode("errorifexists").options(**WRITE_OPTIONS)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -40,8 +52,8 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with its schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-                 .option("mode", "FAILFAST").schema(schema).csv(path))
+    return with_empty_texts(spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+                            .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def export_by_value(df: DataFrame, column: str, path: str) -> DataFrame:
@@ -67,7 +79,7 @@ def read_orders_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (),
     """
     from cartlytics.operators.cleaning import coerce_numerics, coerce_timestamps, normalize_column_names
 
-    raw = (spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false"}).option("multiLine", "true")
+    raw = (spark.read.options(**{**READ_OPTIONS, "inferSchema": "false"}).option("multiLine", "true")
                 .csv(path))
-    named = normalize_column_names(raw)
+    named = normalize_column_names(with_empty_texts(raw))
     return coerce_timestamps(coerce_numerics(named, numeric), timestamps)

@@ -15,6 +15,7 @@ committed run already holds.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -147,7 +148,9 @@ class ExportLoader:
         with_run = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
         try:
             df = self.spark.read.schema(with_run).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], with_run)
         committed = self.committed_runs()
         return df.join(committed, "run", "left_semi")
@@ -156,7 +159,9 @@ class ExportLoader:
         schema = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("run", T.StringType())])
         try:
             return self.spark.read.schema(schema).parquet(f"{self.target}/commits").select("run")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "run string")
 
     def loaded_batches(self) -> DataFrame:
@@ -189,6 +194,9 @@ class ExportLoader:
 
 
 def loader_folder(root: str, source: str) -> str:
-    """A stable target folder per source folder, so reruns find their own loads."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(source))
-    return f"{root.rstrip('/')}/feed_exports/{safe[-120:]}"
+    """A stable target folder per source folder, so reruns find their own loads.
+
+    It is named by a digest of the whole location; two sources never share one.
+    """
+    location = source if "://" in source else os.path.abspath(source)
+    return f"{root.rstrip('/')}/feed_exports/{hashlib.sha256(location.encode()).hexdigest()}"

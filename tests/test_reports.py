@@ -23,6 +23,8 @@ CASES = [
     (r.partner_delivery_stats_report, r.PARTNER_DELIVERY_STATS_SQL),
     (r.area_delivery_stats_report, r.AREA_DELIVERY_STATS_SQL),
     (r.fastest_partners_report, r.FASTEST_PARTNERS_SQL),
+    (r.area_delivery_leaders_report, r.AREA_DELIVERY_LEADERS_SQL),
+    (r.partner_load_skew_report, r.PARTNER_LOAD_SKEW_SQL),
     (r.most_reliable_partners_report, r.MOST_RELIABLE_PARTNERS_SQL),
     (r.peak_order_hour_report, r.PEAK_ORDER_HOUR_SQL),
     (r.delivery_summary_report, r.DELIVERY_SUMMARY_SQL),
