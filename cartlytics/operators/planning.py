@@ -3,14 +3,16 @@
 Every business constant (buffer, band width, hours, productivity, lakh unit)
 is a parameter. A forecast table has one row per future day, so it is small;
 the fact table is touched only for historical averages and shares, each a
-single aggregate.
+single aggregate. With ``keys`` (say, an area), the forecast table holds one
+forecast per key and every key gets a plan of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,12 +38,47 @@ def seasonal_naive(spark: SparkSession, orders: DataFrame, start: date, horizon:
                 .select("date", F.coalesce(F.col("_orders"), F.lit(0)).cast("double").alias("forecast")))
 
 
+def weekday_means(daily: DataFrame, keys: Sequence[str], first: Column, last: Column, horizon: int = 90,
+                  weeks: int = 26, value: str = "orders") -> DataFrame:
+    """Each key's mean of the same weekday over the last ``weeks`` weeks, for ``horizon`` days after ``last``.
+
+    ``daily`` may leave out days without orders, which count 0 from ``first``
+    on. Only sums per key and weekday are joined to the future dates.
+    """
+    recent = (daily.withColumns({"_last": last, "_first": first})
+                   .where(F.col("date") > F.date_add("_last", -7 * weeks))
+                   .groupBy(*keys, F.weekday("date").alias("_weekday")).agg(F.sum(value).alias("_sum")))
+    grid = (daily.select(*keys).distinct().withColumns({"_last": last, "_first": first})
+                 .select("*", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("date")))
+    weekday = F.weekday("date")
+    # Days from the weekday's latest date in the history back to the first date.
+    back = F.pmod(F.date_diff("date", "_last"), F.lit(7))
+    span = F.date_diff("_last", "_first") - F.pmod(7 - back, F.lit(7))
+    days = F.least(F.lit(weeks), F.floor(span / 7) + 1)
+    return (grid.withColumn("_weekday", weekday).join(recent, [*keys, "_weekday"], "left")
+                .select(*keys, "date", F.coalesce(F.try_divide(F.col("_sum").cast("double"), days), F.lit(0.0))
+                        .alias("forecast")))
+
+
+def monthly_plan(fc: DataFrame, mean_values: DataFrame, keys: Sequence[str], buffer_pct: float = 20.0,
+                 hours_per_order: float = 1.8, hours_per_person: float = 160.0) -> DataFrame:
+    """Stock, staff and revenue per key and forecast month; ``mean_values`` holds each key's mean order value."""
+    total = F.col("forecast_orders")
+    monthly = fc.groupBy(*keys, F.last_day("date").alias("month_end")).agg(
+        F.count(F.lit(1)).cast("int").alias("days"), F.sum("forecast").alias("forecast_orders"))
+    return monthly.join(mean_values, list(keys), "left").select(
+        *keys, "month_end", "days", "forecast_orders",
+        (total * (1 + buffer_pct / 100.0) / F.col("days")).alias("daily_stock"),
+        round_half_even(total * hours_per_order / hours_per_person).alias("required_staff"),
+        (total * F.col("mean_value")).alias("revenue"))
+
+
 def stock_bands(fc: DataFrame, buffer_pct: float = 20.0, band_pct: float = 5.0, digits: int = 1,
-                value: str = "forecast") -> DataFrame:
+                value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Forecast with safety stock and fixed ± bands, each rounded after multiplying."""
     f = F.col(value)
     b, w = buffer_pct / 100.0, band_pct / 100.0
-    return fc.select("date", round_half_even(f, digits).alias("forecast"),
+    return fc.select(*keys, "date", round_half_even(f, digits).alias("forecast"),
                      round_half_even(f * (1 + b), digits).alias("safety_stock"),
                      round_half_even(f * (1 - w), digits).alias("lower_bound"),
                      round_half_even(f * (1 + w), digits).alias("upper_bound"))
@@ -53,30 +90,36 @@ def forecast_bands(fc: DataFrame, band_pct: float = 10.0, value: str = "forecast
     return fc.withColumns({"lower": F.col(value) * (1 - w), "upper": F.col(value) * (1 + w)})
 
 
-def forecast_revenue(fc: DataFrame, orders: DataFrame, value: str = "forecast") -> DataFrame:
+def _with_mean_value(fc: DataFrame, orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The forecast with the mean order value of its key's order rows (of all rows without keys)."""
+    if not keys:
+        return fc.withColumn("_mean_value", orders.select(F.avg("order_total")).scalar())
+    return fc.join(orders.groupBy(*keys).agg(F.avg("order_total").alias("_mean_value")), list(keys), "left")
+
+
+def forecast_revenue(fc: DataFrame, orders: DataFrame, value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Revenue per forecast day at the historical mean order value."""
-    mean_value = orders.select(F.avg("order_total")).scalar()
-    return fc.select("date", F.col(value).alias("forecast"), (F.col(value) * mean_value).alias("revenue"))
+    return _with_mean_value(fc, orders, keys).select(
+        *keys, "date", F.col(value).alias("forecast"), (F.col(value) * F.col("_mean_value")).alias("revenue"))
 
 
-def forecast_summary(fc: DataFrame, orders: DataFrame, value: str = "forecast") -> DataFrame:
+def forecast_summary(fc: DataFrame, orders: DataFrame, value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Mean, total and peak demand, the earliest peak date and expected revenue."""
-    mean_value = orders.select(F.avg("order_total")).scalar()
-    f = F.col(value)
-    a = fc.agg(F.avg(f).alias("mean_forecast"), F.sum(f).alias("total_forecast"),
+    f, mean_value = F.col(value), F.col("_mean_value")
+    a = _with_mean_value(fc.groupBy(*keys).agg(F.avg(f).alias("mean_forecast"), F.sum(f).alias("total_forecast"),
                F.max(f).alias("peak_forecast"),
                F.min_by("date", F.struct((-f).alias("nf"), F.col("date"))).alias("peak_date"),
-               F.count(F.lit(1)).alias("_days"))
-    return a.select("mean_forecast", "total_forecast", "peak_forecast", "peak_date",
+               F.count(F.lit(1)).alias("_days")), orders, keys)
+    return a.select(*keys, "mean_forecast", "total_forecast", "peak_forecast", "peak_date",
                     (F.col("total_forecast") * mean_value).alias("expected_revenue"),
                     F.try_divide(F.col("total_forecast") * mean_value, F.col("_days")).alias("revenue_per_day"))
 
 
 def daily_staffing(fc: DataFrame, hours: float = 14.0, orders_per_person_hour: float = 5.0,
-                   minimum: float = 2.0, value: str = "forecast") -> DataFrame:
+                   minimum: float = 2.0, value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Recommended staff (with a floor) and peak staff from forecast demand."""
-    a = fc.agg(F.avg(value).alias("m"), F.max(value).alias("p"))
-    return a.select((F.col("m") / hours).alias("orders_per_hour"),
+    a = fc.groupBy(*keys).agg(F.avg(value).alias("m"), F.max(value).alias("p"))
+    return a.select(*keys, (F.col("m") / hours).alias("orders_per_hour"),
                     F.greatest(F.lit(minimum), F.col("m") / hours / orders_per_person_hour).alias("staff_required"),
                     (F.col("p") / hours / orders_per_person_hour).alias("peak_staff"))
 
@@ -95,30 +138,31 @@ def category_allocation(fc: DataFrame, orders: DataFrame, k: int = 5, value: str
 
 
 def monthly_staffing(fc: DataFrame, buffer_pct: float = 20.0, hours_per_order: float = 1.8,
-                     hours_per_person: float = 160.0, value: str = "forecast") -> DataFrame:
+                     hours_per_person: float = 160.0, value: str = "forecast",
+                     keys: Sequence[str] = ()) -> DataFrame:
     """Monthly demand with required and current staff; partial months count as whole."""
     f = F.col(value)
-    monthly = fc.groupBy(F.last_day("date").alias("month_end")).agg(
+    monthly = fc.groupBy(*keys, F.last_day("date").alias("month_end")).agg(
         F.sum(f).alias("forecast_total"), F.avg(f * (1 + buffer_pct / 100.0)).alias("mean_safety_stock"),
         F.count(F.lit(1)).cast("int").alias("days_in_period"))
-    # One row per forecast month: the window sees only a handful of rows.
-    increase = 100.0 * (F.try_divide(F.col("forecast_total"), F.avg("forecast_total").over(Window.partitionBy())) - 1)
+    # One row per key and forecast month: each window sees only a handful of rows.
+    increase = 100.0 * (F.try_divide(F.col("forecast_total"), F.avg("forecast_total").over(Window.partitionBy(*keys))) - 1)
     required = round_half_even(F.col("forecast_total") * hours_per_order / hours_per_person)
     return (monthly.withColumn("staff_increase_pct", increase)
                    .withColumn("required_staff", required)
                    .withColumn("current_staff",
                                round_half_even(F.try_divide(F.col("required_staff"),
                                                             1 + F.col("staff_increase_pct") / 100.0)))
-                   .select("month_end", "forecast_total", "mean_safety_stock", "days_in_period",
+                   .select(*keys, "month_end", "forecast_total", "mean_safety_stock", "days_in_period",
                            "staff_increase_pct", "required_staff", "current_staff"))
 
 
-def hiring_plan(monthly: DataFrame, day_share: float = 0.6) -> DataFrame:
+def hiring_plan(monthly: DataFrame, day_share: float = 0.6, keys: Sequence[str] = ()) -> DataFrame:
     """Peak month, its increase, temporary hires, training month and shift split."""
     peak = F.min_by(F.struct("month_end", "staff_increase_pct", "required_staff"),
                     F.struct(-F.col("staff_increase_pct"), F.col("month_end")))
-    a = monthly.agg(peak.alias("pk"), F.max("required_staff").alias("_max"), F.min("required_staff").alias("_min"))
-    return a.select(month_name("pk.month_end").alias("peak_month"),
+    a = monthly.groupBy(*keys).agg(peak.alias("pk"), F.max("required_staff").alias("_max"), F.min("required_staff").alias("_min"))
+    return a.select(*keys, month_name("pk.month_end").alias("peak_month"),
                     F.col("pk.staff_increase_pct").cast("long").alias("peak_increase_pct"),
                     (F.col("_max") - F.col("_min")).cast("long").alias("new_hires"),
                     month_name(F.add_months("pk.month_end", -1)).alias("training_month"),
@@ -127,16 +171,16 @@ def hiring_plan(monthly: DataFrame, day_share: float = 0.6) -> DataFrame:
 
 
 def inventory_plan(fc: DataFrame, buffer: float = 0.2, hours_per_order: float = 1.8,
-                   value: str = "forecast") -> DataFrame:
+                   value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Extra units, peak week and its staff-hours, daily safety stock and restock interval."""
     f = F.col(value)
-    weekly = fc.groupBy(week_ending_sunday("date").alias("week_end")).agg(
+    weekly = fc.groupBy(*keys, week_ending_sunday("date").alias("week_end")).agg(
         F.sum(f).alias("weekly_orders"), F.avg(f * (1 + buffer)).alias("weekly_stock"))
-    total = fc.select(F.sum(f)).scalar()
     peak = F.min_by(F.struct("week_end", "weekly_orders"),
                     F.struct(-F.col("weekly_orders"), F.col("week_end")))
-    a = weekly.agg(peak.alias("pk"), F.avg("weekly_stock").alias("daily_safety_stock"))
-    return a.select((total * buffer).cast("long").alias("extra_units"),
+    a = weekly.groupBy(*keys).agg(peak.alias("pk"), F.avg("weekly_stock").alias("daily_safety_stock"),
+                                  F.sum("weekly_orders").alias("_total"))
+    return a.select(*keys, (F.col("_total") * buffer).cast("long").alias("extra_units"),
                     F.col("pk.week_end").alias("peak_week_end"),
                     F.col("pk.weekly_orders").alias("peak_week_orders"),
                     (F.col("pk.weekly_orders") * hours_per_order).cast("long").alias("peak_week_staff_hours"),
@@ -159,42 +203,43 @@ def revenue_outlook(fc: DataFrame, daily: DataFrame, unit: float = 100_000.0, va
                     (F.col("mx") * mean_value / unit).alias("monthly_max_lakhs"))
 
 
-def promotion_days(fc: DataFrame, k: int = 2, value: str = "forecast") -> DataFrame:
+def promotion_days(fc: DataFrame, k: int = 2, value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Mean forecast per weekday; the ``k`` lowest are best for discounts, the ``k`` highest worst."""
-    by_day = fc.groupBy(weekday_name("date").alias("weekday")).agg(F.avg(value).alias("mean_forecast"))
-    # At most seven rows.
-    best = F.row_number().over(Window.orderBy(F.asc("mean_forecast"), F.asc("weekday")))
-    worst = F.row_number().over(Window.orderBy(F.desc("mean_forecast"), F.asc("weekday")))
-    return by_day.select("weekday", "mean_forecast",
+    by_day = fc.groupBy(*keys, weekday_name("date").alias("weekday")).agg(F.avg(value).alias("mean_forecast"))
+    # At most seven rows a key.
+    best = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc("mean_forecast"), F.asc("weekday")))
+    worst = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("mean_forecast"), F.asc("weekday")))
+    return by_day.select(*keys, "weekday", "mean_forecast",
                          F.when(best <= k, best).cast("int").alias("best_rank"),
                          F.when(worst <= k, worst).cast("int").alias("worst_rank"))
 
 
-def demand_volatility(fc: DataFrame, value: str = "forecast") -> DataFrame:
+def demand_volatility(fc: DataFrame, value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """Peak uplift over the mean, the peak's weekday and the relative spread, truncated."""
     f = F.col(value)
-    a = fc.agg(F.max(f).alias("mx"), F.avg(f).alias("mean"), F.stddev_samp(f).alias("sd"),
+    a = fc.groupBy(*keys).agg(F.max(f).alias("mx"), F.avg(f).alias("mean"), F.stddev_samp(f).alias("sd"),
                F.min_by("date", F.struct(-f, F.col("date"))).alias("peak_date"))
-    return a.select((100.0 * (F.try_divide(F.col("mx"), F.col("mean")) - 1)).cast("long").alias("peak_uplift_pct"),
+    return a.select(*keys, (100.0 * (F.try_divide(F.col("mx"), F.col("mean")) - 1)).cast("long").alias("peak_uplift_pct"),
                     weekday_name("peak_date").alias("peak_weekday"),
                     F.try_divide(100.0 * F.col("sd"), F.col("mean")).cast("long").alias("variance_pct"))
 
 
-def recommended_stock(fc: DataFrame, band_pct: float = 10.0, value: str = "forecast") -> DataFrame:
+def recommended_stock(fc: DataFrame, band_pct: float = 10.0, value: str = "forecast",
+                      keys: Sequence[str] = ()) -> DataFrame:
     """Weekly demand with ± bands and stock equal to the rounded upper band."""
     w = band_pct / 100.0
-    weekly = fc.groupBy(week_ending_sunday("date").alias("ds")).agg(F.sum(value).alias("yhat"))
-    return weekly.select("ds", "yhat", (F.col("yhat") * (1 - w)).alias("yhat_lower"),
+    weekly = fc.groupBy(*keys, week_ending_sunday("date").alias("ds")).agg(F.sum(value).alias("yhat"))
+    return weekly.select(*keys, "ds", "yhat", (F.col("yhat") * (1 - w)).alias("yhat_lower"),
                          (F.col("yhat") * (1 + w)).alias("yhat_upper"),
                          round_half_even(F.col("yhat") * (1 + w)).alias("recommended_stock"))
 
 
 def actual_forecast_timeline(history: DataFrame, fc: DataFrame, actual: str = "orders",
-                             value: str = "forecast") -> DataFrame:
+                             value: str = "forecast", keys: Sequence[str] = ()) -> DataFrame:
     """History and forecast stacked; each side leaves the other's value null."""
-    h = history.select("date", F.lit("history").alias("kind"), F.col(actual).cast("double").alias("actual"))
-    f = fc.select("date", F.lit("forecast").alias("kind"), F.col(value).cast("double").alias("forecast"))
-    return h.unionByName(f, allowMissingColumns=True).select("date", "kind", "actual", "forecast")
+    h = history.select(*keys, "date", F.lit("history").alias("kind"), F.col(actual).cast("double").alias("actual"))
+    f = fc.select(*keys, "date", F.lit("forecast").alias("kind"), F.col(value).cast("double").alias("forecast"))
+    return h.unionByName(f, allowMissingColumns=True).select(*keys, "date", "kind", "actual", "forecast")
 
 
 def safety_stock(fc: DataFrame, buffer_pct: float = 20.0, value: str = "forecast") -> DataFrame:

@@ -47,6 +47,30 @@ def scorecard_summary(card: DataFrame, dimension: str) -> DataFrame:
     )
 
 
+def dimension_scorecards(df: DataFrame, dimensions: Sequence[str] = ("category", "area")) -> DataFrame:
+    """The ranked scorecards of several dimensions in one table, with revenue shares."""
+    cards = None
+    for d in dimensions:
+        shares = revenue_share(df, d).select(d, "share_pct")
+        card = ranked_scorecard(df, d).join(shares, d).select(
+            F.lit(d).alias("dimension"), F.col(d).alias("value"), "orders", "revenue", "share_pct",
+            "mean_rating", "mean_minutes", "rank")
+        cards = card if cards is None else cards.unionByName(card)
+    return cards
+
+
+def dimension_summaries(df: DataFrame) -> DataFrame:
+    """Summary lines under the category and area scorecards."""
+    return (scorecard_summary(group_scorecard(df, "category"), "category")
+            .unionByName(scorecard_summary(group_scorecard(df, "area"), "area")))
+
+
+def dimension_leaders(df: DataFrame) -> DataFrame:
+    """Top-revenue, fastest and best-rated category and area."""
+    return (scorecard_leaders(group_scorecard(df, "category"), "category", "category")
+            .unionByName(scorecard_leaders(group_scorecard(df, "area"), "area", "area")))
+
+
 def revenue_share(df: DataFrame, key: str = "category", digits: int = 1) -> DataFrame:
     """Each group's percent of the revenue of all non-null groups, halves to even."""
     card = (df.where(F.col(key).isNotNull())

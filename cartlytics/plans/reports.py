@@ -414,9 +414,7 @@ SELECT *, row_number() OVER (ORDER BY revenue DESC, area)::INTEGER AS rank FROM
 
 def scorecard_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary lines under the category and area scorecards."""
-    df = _feed(spark, data_dir)
-    return (scorecards.scorecard_summary(scorecards.group_scorecard(df, "category"), "category")
-            .unionByName(scorecards.scorecard_summary(scorecards.group_scorecard(df, "area"), "area")))
+    return scorecards.dimension_summaries(_feed(spark, data_dir))
 
 
 def _summary_sql(key: str) -> str:
@@ -436,9 +434,7 @@ WITH {CLEAN_FEED}
 
 def scorecard_leaders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-revenue, fastest and best-rated category and area."""
-    df = _feed(spark, data_dir)
-    return (scorecards.scorecard_leaders(scorecards.group_scorecard(df, "category"), "category", "category")
-            .unionByName(scorecards.scorecard_leaders(scorecards.group_scorecard(df, "area"), "area", "area")))
+    return scorecards.dimension_leaders(_feed(spark, data_dir))
 
 
 def _leaders_sql(key: str) -> str:
