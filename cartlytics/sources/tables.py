@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches: file streams take patterns, but not a single file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_order_feed(spark: SparkSession, data_dir: str, nan_as_null: bool = True) -> DataFrame:
     """The landing table; NaN in floating columns becomes null unless asked otherwise."""
     df = read_table(spark, data_dir, ORDER_FEED)

@@ -1,109 +1,103 @@
-"""Streaming views of the landing feed.
+"""Tables kept current from the landing feed, read as a stream of files.
 
-The feed arrives as parquet files in a landing folder, in arrival
-(``received_at``) order. Three jobs keep tables current from it:
-
-* the current version of every order line (a stateful aggregation that
-  keeps, per line, the row with the latest ``received_at``);
+* the current version of every order line, the row with the greatest
+  ``received_at``;
 * daily orders and revenue, counting rows that arrive within 48 hours;
 * per partner and hour, delivered rows, mean minutes and on-time rows,
   counting rows that arrive within 6 hours.
 
-Lateness is decided per row (``received_at`` against ``order_date``), so the
-result never depends on batch sizes. The event-time watermark on
-``order_date`` only bounds state: because files arrive in ``received_at``
-order and no row is received before it is ordered, a row that passes the
-lateness test is never behind the watermark.
-
-Each micro-batch writes its changed keys to a change table under the batch
-id. Writing a batch id that is already committed is skipped, so replays after
-a restart never double rows; the current table is the latest change per key.
+Each micro-batch is reduced on its own and its small result stored under the
+batch id; reads merge what the batches left. No state is kept between
+batches. Lateness is decided per row (``received_at`` against ``order_date``)
+and merging takes maxima or sums, so the order of files, the size of batches
+and restarts never change a result. A batch id that is already stored is
+skipped, so a replay after a restart doubles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
-from cartlytics.functions import instant_to_wall_clock, is_exactly, nan_to_null, wall_clock_to_instant
+from cartlytics.functions import is_exactly, nan_to_null, sum_or_zero
 
 LINE_KEYS = ("order_id", "product_id")
+COMPACT_AFTER_BATCHES = 50
 
 
-def read_feed_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                     files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream; each micro-batch takes the next files in arrival order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(landing))
+def read_feed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+    """The landing folder as a stream of ``files_per_trigger`` files a micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def current_lines_state(feed: DataFrame, keys: Sequence[str] = LINE_KEYS,
-                        version: str = "received_at") -> DataFrame:
-    """Streaming aggregate: per key, the row with the greatest ``version`` so far.
+# ---------------------------------------------------------------- what a batch leaves, and how batches merge
 
-    Values are kept exactly as they arrive (no trimming, NaN kept).
-    """
-    others = [c for c in feed.columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
-    return (feed.groupBy(*keys).agg(latest.alias("_row"))
-                .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
+def latest_lines(rows: DataFrame, keys: Sequence[str] = LINE_KEYS, version: str = "received_at") -> DataFrame:
+    """Per key, the row with the greatest ``version``, with its values exactly as they arrived."""
+    others = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+                .select(*keys, "_row.*").select(*rows.columns))
 
 
-def _with_event_time(feed: DataFrame, ts: str = "order_date") -> DataFrame:
-    """Watermarks need an instant: the one whose UTC wall clock is the order's wall clock.
+def _in_time(hours: int) -> Column:
+    return F.col("received_at") <= F.col("order_date") + F.expr(f"INTERVAL {int(hours)} HOURS")
 
-    Windows then align on wall-clock days and hours whatever the session zone.
-    """
-    return feed.withColumn("_event_time", wall_clock_to_instant(ts))
-
-
-def daily_totals_stream(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Streaming daily orders and revenue of rows received within the lateness limit."""
-    limit = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    counted = feed.where(F.col("order_date").isNotNull()
-                         & (F.col("received_at") <= F.col("order_date") + limit))
-    return (_with_event_time(counted)
-                   .withWatermark("_event_time", f"{int(lateness_hours)} hours")
-                   .groupBy(F.window("_event_time", "1 day").alias("w"))
-                   .agg(F.count("order_id").alias("orders"),
-                        F.coalesce(F.sum(nan_to_null("order_total")), F.lit(0.0)).alias("revenue"))
-                   .select(F.to_date(instant_to_wall_clock("w.start")).alias("date"), "orders", "revenue"))
-
-
-def partner_minutes_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
-    """Streaming per-partner hourly windows of rows received within the lateness limit."""
-    limit = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    counted = feed.where(F.col("order_date").isNotNull() & F.col("delivery_partner_id").isNotNull()
-                         & (F.col("received_at") <= F.col("order_date") + limit))
-    return (_with_event_time(counted)
-                   .withWatermark("_event_time", f"{int(lateness_hours)} hours")
-                   .groupBy("delivery_partner_id", F.window("_event_time", "1 hour").alias("w"))
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.avg(nan_to_null("delivery_time_minutes")).alias("mean_minutes"),
-                        F.count_if(is_exactly("delivery_status_x", "On Time")).alias("on_time"))
-                   .select("delivery_partner_id", instant_to_wall_clock("w.start").alias("window_start"),
-                           "rows", "mean_minutes", "on_time"))
-
-
-class ChangeTable:
-    """Merge-on-read table fed by micro-batches.
-
-    ``path/batch=<id>`` holds one micro-batch's changed rows. ``compact``
-    folds every batch up to an id into ``path/snapshot/upto=<id>``; reads
-    start from the newest snapshot and apply only later batches, so the cost
-    of reading stays bounded however long the stream runs. Nothing is
-    deleted: older batches and snapshots stay for audit and recovery.
+
+def day_sums(feed: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Orders and revenue per order date of the rows received in time, and when the last row of any kind came."""
+    counted = F.when(_in_time(lateness_hours), F.to_date("order_date"))
+    return (feed.groupBy(counted.alias("date"))
+                .agg(F.count("order_id").alias("orders"), sum_or_zero(nan_to_null("order_total")).alias("revenue"),
+                     F.max("received_at").alias("last_received")))
+
+
+def add_days(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("date").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+                                    F.max("last_received").alias("last_received"))
+
+
+def finished_days(days: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Days that rows received from now on can no longer change, the feed being in arrival order."""
+    seen = days.select(F.max("last_received")).scalar()
+    closes = F.date_add("date", 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+    return days.where(closes <= seen)
+
+
+def partner_hour_sums(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
+    """Rows, minutes and on-time rows per partner and hour of the rows received in time."""
+    minutes = nan_to_null("delivery_time_minutes")
+    # Built from wall-clock parts: truncating a timestamp would pass through the session's zone.
+    hour = F.timestamp_add("HOUR", F.hour("order_date"), F.to_date("order_date").cast("timestamp_ntz"))
+    return (feed.where(F.col("delivery_partner_id").isNotNull() & _in_time(lateness_hours))
+                .groupBy("delivery_partner_id", hour.alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum(minutes).alias("minutes"), F.count(minutes).alias("timed"),
+                     F.count_if(is_exactly("delivery_status_x", "On Time")).alias("on_time")))
+
+
+def add_partner_hours(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("delivery_partner_id", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "minutes", "timed", "on_time")])
+
+
+# ---------------------------------------------------------------- storage
+
+class BatchTable:
+    """What micro-batches left, merged on read.
+
+    ``path/batch=<id>`` holds one micro-batch's result. ``compact`` merges every
+    batch up to an id into ``path/snapshot/upto=<id>``; reads start from the
+    newest snapshot and add only later batches, so the cost of reading stays
+    bounded however long the stream runs. Nothing is deleted: older batches and
+    snapshots stay for audit and recovery.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
+        self.merge = merge
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -134,28 +128,19 @@ class ChangeTable:
             return
         changes.write.mode("append").parquet(target)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_version")
-
     def current(self) -> DataFrame:
-        """The latest change of every key: newest snapshot plus the batches after it."""
-        snapshots = self._ids(f"{self.path}/snapshot", "upto=")
-        batches = [b for b in self._ids(self.path, "batch=") if not snapshots or b > snapshots[-1]]
-        parts = []
-        if snapshots:
-            snap = self.spark.read.parquet(f"{self.path}/snapshot/upto={snapshots[-1]}")
-            parts.append(snap.withColumn("_version", F.lit(-1).cast("long")))
-        if batches:
-            changes = self.spark.read.option("basePath", self.path).parquet(
-                *[f"{self.path}/batch={b}" for b in batches])
-            parts.append(changes.withColumn("_version", F.col("batch").cast("long")).drop("batch"))
+        """All stored batches merged: the newest snapshot and the batches after it."""
+        snapshots = self._ids(f"{self.path}/snapshot", "upto=")[-1:]
+        parts = [f"{self.path}/snapshot/upto={s}" for s in snapshots]
+        parts += [f"{self.path}/batch={b}" for b in self._ids(self.path, "batch=") if b > max(snapshots, default=-1)]
         if not parts:
             raise FileNotFoundError(f"no committed batches under {self.path}")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return self._latest(rows)
+        # Each path is read as a folder of its own, so its name adds no column.
+        return self.merge(self.spark.read.option("recursiveFileLookup", True).parquet(*parts))
+
+    def last_batch(self) -> int:
+        """The id of the newest stored batch."""
+        return self._ids(self.path, "batch=")[-1]
 
     def pending_batches(self) -> int:
         """Committed batches not yet folded into a snapshot."""
@@ -174,48 +159,46 @@ class ChangeTable:
         return upto
 
 
-COMPACT_AFTER_BATCHES = 50
-
-
-def run_available(stream: DataFrame, table: ChangeTable, checkpoint: str,
-                  output_mode: str = "update", compact_after: int = COMPACT_AFTER_BATCHES) -> StreamingQuery:
-    """Process everything now in the landing folder, then stop; resumable from ``checkpoint``.
+def run_available(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: BatchTable,
+                  checkpoint: str, compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
+    """Process every file now in the landing folder, then stop; resumable from ``checkpoint``.
 
     Once ``compact_after`` batches have piled up since the last snapshot, the
-    table is compacted.
+    table is compacted. Returns the merged table.
     """
-    query = (stream.writeStream.outputMode(output_mode)
-                   .option("checkpointLocation", checkpoint)
-                   .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))
-                   .trigger(availableNow=True)
-                   .start())
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+                   .foreachBatch(lambda rows, batch_id: table.write_batch(reduce(rows), batch_id))
+                   .trigger(availableNow=True).start())
     query.awaitTermination()
     if table.pending_batches() >= compact_after:
         table.compact()
-    return query
+    return table.current()
 
 
 def keep_current_lines(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str,
-                       files_per_trigger: int = 4) -> DataFrame:
+                       files_per_trigger: int = 1000) -> DataFrame:
     """Bring the current-lines table at ``table`` up to date with the landing folder."""
-    sink = ChangeTable(spark, table, LINE_KEYS)
-    run_available(current_lines_state(read_feed_stream(spark, landing, schema, files_per_trigger)), sink, checkpoint)
-    return sink.current()
+    return run_available(read_feed_stream(spark, landing, schema, files_per_trigger), latest_lines,
+                         BatchTable(spark, table, latest_lines), checkpoint)
 
 
 def keep_daily_totals(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str,
-                      files_per_trigger: int = 4, lateness_hours: int = 48) -> DataFrame:
-    """Bring the daily-totals table at ``table`` up to date with the landing folder."""
-    sink = ChangeTable(spark, table, ["date"])
-    run_available(daily_totals_stream(read_feed_stream(spark, landing, schema, files_per_trigger), lateness_hours),
-                  sink, checkpoint)
-    return sink.current()
+                      files_per_trigger: int = 1000, lateness_hours: int = 48) -> DataFrame:
+    """Bring the daily totals at ``table`` up to date; days that are finished go to ``table``-finished."""
+    sink = BatchTable(spark, table, add_days)
+    days = run_available(read_feed_stream(spark, landing, schema, files_per_trigger),
+                         lambda rows: day_sums(rows, lateness_hours), sink, checkpoint)
+    columns = ["date", "orders", "revenue"]
+    BatchTable(spark, f"{table}-finished", DataFrame.distinct).write_batch(
+        finished_days(days, lateness_hours).select(columns), sink.last_batch())
+    return days.where(F.col("date").isNotNull()).select(columns)
 
 
 def keep_partner_minutes(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str,
-                         files_per_trigger: int = 4, lateness_hours: int = 6) -> DataFrame:
+                         files_per_trigger: int = 1000, lateness_hours: int = 6) -> DataFrame:
     """Bring the partner-hour table at ``table`` up to date with the landing folder."""
-    sink = ChangeTable(spark, table, ["delivery_partner_id", "window_start"])
-    run_available(partner_minutes_stream(read_feed_stream(spark, landing, schema, files_per_trigger),
-                                         lateness_hours), sink, checkpoint)
-    return sink.current()
+    hours = run_available(read_feed_stream(spark, landing, schema, files_per_trigger),
+                          lambda rows: partner_hour_sums(rows, lateness_hours),
+                          BatchTable(spark, table, add_partner_hours), checkpoint)
+    return hours.select("delivery_partner_id", "window_start", "rows",
+                        F.try_divide("minutes", "timed").alias("mean_minutes"), "on_time")

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartlytics.plans import streams
 from cartlytics.session import new_run_dir
 from cartlytics.streaming import feeds
+from tests.compare import assert_same
 
 SCHEMA = ("order_id long, product_id long, order_date timestamp_ntz, order_total double, "
           "delivery_partner_id long, delivery_time_minutes double, delivery_status_x string, "
@@ -77,25 +80,48 @@ def test_partner_hours_count_only_rows_within_six_hours(spark):
     assert len(got) == 3
 
 
-def test_replayed_batch_is_not_written_twice(spark):
+def test_a_replayed_batch_is_skipped_and_compaction_keeps_the_sums(spark):
     run = new_run_dir(spark, "stream_test")
-    table = feeds.ChangeTable(spark, f"{run}/table", ["k"])
-    df = spark.createDataFrame([(1, "a")], "k int, v string")
-    table.write_batch(df, 0)
-    table.write_batch(df, 0)
-    table.write_batch(df.withColumn("v", F.lit("b")), 1)
-    assert spark.read.parquet(f"{run}/table").count() == 2
-    assert [r.v for r in table.current().collect()] == ["b"]
 
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-def test_compaction_keeps_the_current_state(spark):
+    def batch(rows):
+        return spark.createDataFrame(rows, "k int, n long")
+
+    table = feeds.BatchTable(spark, f"{run}/table", add)
+    table.write_batch(batch([(1, 5), (2, 1)]), 0)
+    table.write_batch(batch([(1, 5), (2, 1)]), 0)
+    table.write_batch(batch([(1, 2)]), 1)
+    assert sorted(map(tuple, table.current().collect())) == [(1, 7), (2, 1)]
+    assert table.compact() == 1 and table.pending_batches() == 0
+    table.write_batch(batch([(2, 4), (3, 1)]), 2)
+    assert sorted(map(tuple, table.current().collect())) == [(1, 7), (2, 5), (3, 1)]
+
+
+@pytest.mark.parametrize("keep", [feeds.keep_current_lines, feeds.keep_daily_totals, feeds.keep_partner_minutes])
+def test_file_order_and_batch_size_do_not_matter(spark, keep):
+    results = []
+    for drops, files in ((DROPS, 1), (DROPS[::-1], 1), (DROPS, 10)):
+        run = new_run_dir(spark, "stream_test")
+        land(spark, f"{run}/landing", drops)
+        out = keep(spark, f"{run}/landing/*", schema(spark), f"{run}/table", f"{run}/ckpt", files)
+        results.append(sorted(map(str, out.collect())))
+    assert results[0] == results[1] == results[2]
+
+
+def test_only_days_that_cannot_change_are_finished(spark):
     run = new_run_dir(spark, "stream_test")
-    table = feeds.ChangeTable(spark, f"{run}/table", ["k"])
-    table.write_batch(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"), 0)
-    table.write_batch(spark.createDataFrame([(1, "b")], "k int, v string"), 1)
-    before = sorted(tuple(r) for r in table.current().collect())
-    assert table.compact() == 1
-    table.write_batch(spark.createDataFrame([(2, "c"), (3, "c")], "k int, v string"), 2)
-    after = sorted(tuple(r) for r in table.current().select("k", "v").collect())
-    assert before == [(1, "b"), (2, "a")]
-    assert after == [(1, "b"), (2, "c"), (3, "c")]
+    land(spark, f"{run}/landing", DROPS)
+    feeds.keep_daily_totals(spark, f"{run}/landing/*", schema(spark), f"{run}/table", f"{run}/ckpt", 1)
+    done = feeds.BatchTable(spark, f"{run}/table-finished", lambda rows: rows).current()
+    assert [r.date for r in done.collect()] == [dt.date(2024, 1, 1)]  # the feed has come to the 4th
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(streams.current_lines_job, streams.UPSERT_ORDER_LINES_STREAM_SQL),
+                                     (streams.daily_totals_job, streams.STREAMING_DAILY_TOTALS_SQL),
+                                     (streams.partner_minutes_job, streams.STREAMING_PARTNER_MINUTES_SQL)])
+def test_streams_match_sql(spark, request, tables, job, sql):
+    data_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, data_dir), sql, data_dir)
