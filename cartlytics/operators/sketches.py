@@ -1,7 +1,7 @@
 """Approximate quantiles and distinct counts for reports at scale.
 
-Both use mergeable sketches (Greenwald-Khanna quantile summaries and
-HyperLogLog++) so each group's state stays small however many rows it holds.
+Both use mergeable sketches (Greenwald-Khanna quantile summaries and theta
+sketches) so each group's state stays small however many rows it holds.
 """
 
 from __future__ import annotations
@@ -44,17 +44,12 @@ def approx_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]
     return out.select(key, "rows", *picks)
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01,
-                    exact_below: int = 1_000) -> DataFrame:
-    """Per key group: exact rows and an estimated distinct count of ``value``.
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, log_entries: int = 14) -> DataFrame:
+    """Per key group: exact rows and a distinct count of ``value`` from one theta sketch.
 
-    Groups whose estimate falls below ``exact_below`` are recounted exactly
-    (a semi-join selects their rows), so small groups are never estimated.
+    A sketch keeps up to 2^``log_entries`` hashes: groups with fewer values are
+    counted exactly, larger ones with a standard error under 1 % at the default.
     """
-    est = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, list(keys), "left_semi")
-               .groupBy(*keys).agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, list(keys), "left")
-               .select(*keys, "rows", F.coalesce("_exact", "_est").cast("long").alias("customers")))
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).cast("long").alias("customers"))

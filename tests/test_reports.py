@@ -1,7 +1,9 @@
 """Report jobs against their reference SQL, on the standard and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartlytics.operators import sketches
 from cartlytics.plans import reports as r
 from tests.compare import assert_same
 
@@ -88,3 +90,10 @@ def test_approximate_distinct_customers_error_bounds(spark, sf001):
     assert (rel <= 0.15).all() and (rel <= 0.05).mean() >= 0.95
     small = merged["customers_exact"] < 100
     assert (merged.loc[small, "customers"] == merged.loc[small, "customers_exact"]).all()
+
+
+def test_distinct_sketch_is_exact_for_small_groups_and_close_for_large_ones(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 100000, 'large', concat('small', id % 50)) AS g", "id % 70000 AS v")
+    truth = {r.g: r.n for r in rows.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
+    for r in sketches.approx_distinct(rows, ["g"], "v").collect():
+        assert r.customers == truth[r.g] if r.g != "large" else abs(r.customers / truth[r.g] - 1) < 0.05
