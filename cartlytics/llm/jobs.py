@@ -53,7 +53,7 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at an overlap of at least 85%."""
-    return link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return link_near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate texts by SetSketch registers and exact confirmation.
 
-A text's set holds its distinct shingles of five words. Each of ``REGISTERS``
-registers keeps the smallest of the set's hash values on an exponential
+A text's set holds its distinct shingles of five words. Each of its registers
+keeps the smallest of the set's hash values on an exponential
 scale, truncated to steps of ``BASE``. Registers of a union are the larger of
 both, and two sets share a register value about as often as they share
 elements, so groups of registers (bands) bring similar sets together. Inside
@@ -12,6 +12,7 @@ register rows by maximum likelihood, then confirmed on the full sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from .text_kernels import (SLICE_TEXTS, byte_class, find_words, lower_ascii, mix
                            text_slices)
 
 SHINGLE_WORDS = 5
-BANDS, BAND_SIZE = 22, 6  # a pair at 0.85 shares no band once in 30,000 times
-REGISTERS = BANDS * BAND_SIZE
+MISSED = 7e-6  # most pairs at the threshold, as a share, that may have no band in common
+REGISTERS = 160  # most registers, unless even bands of one need more
 BASE = 1.001
 ESTIMATE_ERRORS = 5  # standard errors below the threshold at which a pair is still confirmed exactly
 FAMILY_DOCS, FAMILY_SHINGLES = 1024, 2_000_000  # one side of a comparison block
@@ -67,11 +68,21 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return keys << HASH_SHIFT, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def registers(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Register rows of non-empty sets, as steps of ``BASE`` on the exponential scale."""
-    rows = np.empty((len(offsets) - 1, REGISTERS), np.uint16)
+def bands_for(percent: int) -> tuple[int, int]:
+    """Count and size of the bands for a threshold: the largest size that misses few enough pairs with ``REGISTERS``."""
+    def count(size: int) -> int:
+        equal = (percent / 100) ** size
+        return math.ceil(math.log(MISSED) / math.log1p(-equal)) if equal < 1 else 1
+
+    size = max((n for n in range(1, REGISTERS + 1) if n * count(n) <= REGISTERS), default=1)
+    return count(size), size
+
+
+def registers(elements: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
+    """Rows of ``n`` registers of non-empty sets, as steps of ``BASE`` on the exponential scale."""
+    rows = np.empty((len(offsets) - 1, n), np.uint16)
     low = mixed(elements >> np.uint64(24)).astype(np.uint32)
-    for i in range(REGISTERS):
+    for i in range(n):
         odd = np.uint32((0x85EBCA6B * (2 * i + 1) ^ (i << 13)) & 0xFFFFFFFF | 1)
         value = low * odd
         value ^= value >> np.uint32(15)
@@ -82,28 +93,30 @@ def registers(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return rows
 
 
-def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, digest, bands); both last are null for empty sets."""
-    for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column(1)):
-            elements, bounds = shingle_sets(data, offsets)
-            sizes = np.diff(bounds)
-            full = np.flatnonzero(sizes)
-            digests: list[bytes | None] = [None] * len(sizes)
-            for i in full:
-                digests[i] = hashlib.blake2b(elements[bounds[i]:bounds[i + 1]].tobytes(), digest_size=16).digest()
-            bands = np.zeros((0, BANDS), np.int64)
-            if len(full):
-                rows = registers(elements, np.append(bounds[full], bounds[-1])).astype(np.uint64)
-                weights = np.array([pow(0xE7037ED1A0B428DB, i + 1, 1 << 64) for i in range(BAND_SIZE)], np.uint64)
-                keys = (rows.reshape(-1, BANDS, BAND_SIZE) * weights).sum(axis=2, dtype=np.uint64)
-                bands = mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)),
-                pa.array(bands.ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(lo, hi - lo), pa.array(sizes), pa.array(digests, pa.binary()), lists],
-                ["id", "n_shingles", "digest", "bands"])
+def sketch_batches(n_bands: int, size: int):
+    """Worker function: (id, text) to (id, n_shingles, digest, bands); both last are null for empty sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in text_slices(batch.column(1)):
+                elements, bounds = shingle_sets(data, offsets)
+                sizes = np.diff(bounds)
+                full = np.flatnonzero(sizes)
+                digests: list[bytes | None] = [None] * len(sizes)
+                for i in full:
+                    digests[i] = hashlib.blake2b(elements[bounds[i]:bounds[i + 1]].tobytes(), digest_size=16).digest()
+                bands = np.zeros((0, n_bands), np.int64)
+                if len(full):
+                    rows = registers(elements, np.append(bounds[full], bounds[-1]), n_bands * size).astype(np.uint64)
+                    weights = np.array([pow(0xE7037ED1A0B428DB, i + 1, 1 << 64) for i in range(size)], np.uint64)
+                    keys = (rows.reshape(-1, n_bands, size) * weights).sum(axis=2, dtype=np.uint64)
+                    bands = mixed(keys + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, n_bands, 0))]).astype(np.int32)),
+                    pa.array(bands.ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array(sizes), pa.array(digests, pa.binary()), lists],
+                    ["id", "n_shingles", "digest", "bands"])
+    return run
 
 
 def family_sets(wanted: np.ndarray):
@@ -126,22 +139,24 @@ def estimated_similarity(rows: np.ndarray, sizes: np.ndarray, i: int) -> np.ndar
     enter one likelihood, whose maximum has a closed form for a base near 1.
     """
     more, less = (rows[i] > rows).sum(axis=1), (rows[i] < rows).sum(axis=1)
-    same = REGISTERS - more - less
+    n = rows.shape[1]
+    same = n - more - less
     u = sizes[i] / (sizes[i] + sizes)
     v = 1 - u
     a, b = u * u * (same + less), v * v * (same + more)
-    return (a + b - np.sqrt((a - b) ** 2 + 4.0 * more * less * u * u * v * v)) / (2 * REGISTERS * u * v)
+    return (a + b - np.sqrt((a - b) ** 2 + 4.0 * more * less * u * u * v * v)) / (2 * n * u * v)
 
 
 def confirm_family(percent: int):
     """Worker function: link the sets of one comparison block whose similarity is at least ``percent``."""
-    margin = percent / 100 - ESTIMATE_ERRORS * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+    n = math.prod(bands_for(percent))
+    margin = percent / 100 - ESTIMATE_ERRORS * (percent / 100 * (1 - percent / 100) / n) ** 0.5
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         sets = [np.frombuffer(x, np.uint64) for x in table["elements"].to_pylist()]
         sizes = np.array([len(x) for x in sets], np.int64)
-        rows = registers(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+        rows = registers(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), n)
         near = np.stack([estimated_similarity(rows, sizes, i) >= margin for i in range(len(sets))])
         kept = np.flatnonzero((near | near.T).sum(axis=1) > 1)
         if not len(kept):
@@ -180,7 +195,7 @@ def common_elements(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         percent: int = 85) -> DataFrame:
+                         percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets overlap by at least ``percent`` of their union.
 
     Groups are transitive. Returns one row per input row: the id column,
@@ -192,7 +207,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = store(texts.mapInArrow(
-        sketch_batches, f"id {kind}, n_shingles long, digest binary, bands array<long>"), "near-sketches")
+        sketch_batches(*bands_for(percent)), f"id {kind}, n_shingles long, digest binary, bands array<long>"), "near-sketches")
 
     # Texts with equal sets form one class, which its smallest id stands for.
     classes = store(sketches.where("digest is not null and id is not null").groupBy("digest")

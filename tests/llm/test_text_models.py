@@ -2,18 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartlytics.llm import jobs
 from cartlytics.llm.languages import identify_languages
-from cartlytics.llm.near_duplicates import link_near_duplicates
+from cartlytics.llm.near_duplicates import bands_for, link_near_duplicates
 from cartlytics.llm.toxicity import score_toxicity
 
 from .conftest import words
 
 
-def plain_groups(docs):
+def plain_groups(docs, percent):
     sets = {}
     for i, text in docs:
         w = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -28,26 +29,41 @@ def plain_groups(docs):
     for i in ids:
         for j in ids:
             small, large = sorted((len(sets[i]), len(sets[j])))
-            if i < j and 100 * small >= 85 * large and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and 100 * small >= percent * large and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = top(i), top(j)
                 root[max(a, b)] = min(a, b)
     return {i: (len(sets[i]), top(i), top(i) == i) for i in sets}
 
 
-def same_groups(table):
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in link_near_duplicates(table).collect()}
-    assert got == plain_groups([(r.doc_id, r.text) for r in table.select("doc_id", "text").collect()])
+def same_groups(table, percent):
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in link_near_duplicates(table, percent=percent).collect()}
+    assert got == plain_groups([(r.doc_id, r.text) for r in table.select("doc_id", "text").collect()], percent)
 
 
-def test_near_copies_match_all_pairs(spark, odd):
-    same_groups(spark.read.parquet(f"{odd}/documents.parquet"))
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_all_pairs(spark, odd, percent):
+    same_groups(spark.read.parquet(f"{odd}/documents.parquet"), percent)
+
+
+def test_near_copies_link_from_four_fifths(spark, texts):
+    # Of 200 shingles each, neighbours share 180 (82 %) and 176 (79 %).
+    docs = texts([(1, words(0, 204)), (2, words(20, 204)), (3, words(1000, 204)), (4, words(1024, 204))])
+    assert {r.doc_id: r.component_id for r in link_near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_bands_miss_few_pairs_at_the_threshold(percent):
+    bands, size = bands_for(percent)
+    assert (1 - (percent / 100) ** size) ** bands < 1 / 140_000
 
 
 def test_near_copies_of_odd_texts_and_chains(texts, monkeypatch):
     monkeypatch.setattr("cartlytics.llm.near_duplicates.FAMILY_DOCS", 4)  # compares families in blocks
     chain = [(100 + i, words(i * 8, 200)) for i in range(12)]  # neighbours are near copies, ends aren't
     same_groups(texts([(1, None), (2, ""), (3, " \t"), (4, "a b"), (5, "A  b"), (6, "a b c"), (7, words(0, 20_000)),
-                       (8, words(1, 20_000))] + chain + [(200 + i, "same text of six small words") for i in range(30)]))
+                       (8, words(1, 20_000))] + chain + [(200 + i, "same text of six small words") for i in range(30)]), 85)
     assert link_near_duplicates(texts([])).count() == 0
 
 
