@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from .text_kernels import byte_class, find_words, lower_ascii, prefix_hashes, ra
 WINDOW_WORDS = 10
 AUTOMATON_WORDS = 500_000  # item words in one automaton, which is sent to every task
 COVERAGE_LIMIT = 0.5  # share of hit words above which a text goes as a whole
+HITS = "n_words long, spans array<array<long>>, byte_spans array<array<long>>, items array<string>"
+PAIRS = pa.list_(pa.list_(pa.int64()))
 
 WORD_BYTES = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)) | byte_class((0x41, 0x5A))
 
@@ -188,11 +192,10 @@ def scan_with(built: Automaton):
                     spans[i] = [list(s) for s in hit]
                     parts[i] = [[int(starts[a + s] - offsets[i]), int(stops[a + e - 1] - offsets[i])] for s, e in hit]
                     items[i] = sorted(found)
-                pairs = pa.list_(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(np.diff(first)), pa.array(spans, pairs),
-                     pa.array(parts, pairs), pa.array(items, pa.list_(pa.string()))],
-                    ["id", "n_words", "spans", "byte_spans", "items"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array(np.diff(first)), pa.array(spans, PAIRS),
+                     pa.array(parts, PAIRS), pa.array(items, pa.list_(pa.string()))],
+                    ["row", "n_words", "spans", "byte_spans", "items"])
     return run
 
 
@@ -232,30 +235,58 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     (ids as text, sorted). Null texts have no words; items without an id are
     skipped; repeated items count once.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = (f"id {kind}, n_words long, spans array<array<long>>, byte_spans array<array<long>>, "
-              "items array<string>")
-    scans = [texts.mapInArrow(scan_with(build_automaton(block, window)), schema)
-             for block in item_blocks(benchmark, item_col, item_text_col)]
-    if not scans:
-        nothing = build_automaton([("", np.zeros(1, np.uint64))], window)
-        nothing.items.clear()
-        scans = [texts.mapInArrow(scan_with(nothing), schema)]
-    found = scans[0]
-    if len(scans) > 1:
-        for more in scans[1:]:
-            found = found.union(more)
-
-        def join_spans(name: str):
-            return F.flatten(F.collect_list(name)).alias(name)
-
-        found = store(found, "leak-scans").groupBy("id").agg(
-            F.first("n_words").alias("n_words"), join_spans("spans"), join_spans("byte_spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
+    blocks, several = peek(item_blocks(benchmark, item_col, item_text_col))
+    if several:
+        rows = numbered(texts.withColumnRenamed("row", "id"))
+        found = rows.select("row", "doc.id").join(joined_scans(rows, "text", blocks, window), "row").drop("row")
+    else:
+        found = scan(texts, next(blocks, None), window).withColumnRenamed("row", "id")
     return found.withColumnRenamed("id", id_col)
 
 
+def peek(blocks: Iterator) -> tuple[Iterator, bool]:
+    """The same blocks, and whether there are several."""
+    first = list(islice(blocks, 2))
+    return chain(first, blocks), len(first) > 1
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored rows as ``doc``, each with a number of its own that every scan finds again."""
+    return store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "leak-rows")
+
+
+def scan(texts: DataFrame, block: list[tuple[str, np.ndarray]] | None, window: int) -> DataFrame:
+    """Hits of one block's items, or of none, in every ``text``; ``row`` stays as it is."""
+    built = build_automaton(block or [("", np.zeros(1, np.uint64))], window)
+    if not block:
+        built.items.clear()
+    return texts.mapInArrow(scan_with(built), f"row {texts.schema['row'].dataType.simpleString()}, {HITS}")
+
+
+def joined_scans(rows: DataFrame, text_col: str, blocks: Iterator, window: int) -> DataFrame:
+    """Hits of all blocks in the same texts of ``numbered`` rows, as if one automaton had found them."""
+    texts = rows.select("row", F.col("doc")[text_col].alias("text"))
+    found = store(reduce(DataFrame.union, (scan(texts, block, window) for block in blocks)), "leak-scans")
+    together = found.groupBy("row").agg(
+        F.first("n_words").alias("n_words"), F.flatten(F.collect_list(F.arrays_zip("spans", "byte_spans"))).alias("both"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return together.select("row", "n_words", "both.spans", "both.byte_spans", "items").mapInArrow(join_hits, f"row long, {HITS}")
+
+
+def join_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge word ranges that overlap or touch, and their byte ranges with them."""
+    for batch in batches:
+        spans, parts = [], []
+        for words, places in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            begins, ends = ({w[side]: p[side] for w, p in zip(words, places)} for side in (0, 1))
+            spans.append([list(s) for s in merged(words)])
+            parts.append([[begins[a], ends[b]] for a, b in spans[-1]])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(spans, PAIRS), pa.array(parts, PAIRS), batch.column(4)],
+            ["row", "n_words", "spans", "byte_spans", "items"])
+
+
 def leak_summary(leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Counts of hit words and items for each text, with a digest of the item ids."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,3 +131,12 @@ def test_leaks_of_short_repeated_and_missing_items(spark, texts, monkeypatch, bl
     same_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     same_leaks(docs, spark.createDataFrame([], "item_id long, text string"))
     same_leaks(texts([]), spark.createDataFrame(items, "item_id long, text string"))
+
+
+@pytest.mark.parametrize("block", [500_000, 12])
+def test_leaks_keep_rows_of_repeated_and_null_ids(spark, texts, monkeypatch, block):
+    monkeypatch.setattr("cartlytics.llm.benchmark_leaks.AUTOMATON_WORDS", block)
+    items = spark.createDataFrame([(1, words(0, 12)), (2, words(12, 12))], "item_id long, text string")
+    docs = texts([(1, words(0, 24)), (1, words(0, 11)), (1, "a"), (None, words(12, 12)), (None, "b c")])
+    same_leaks(docs, items)
+    assert sorted(r.spans for r in find_leaks(docs, items).collect()) == [[], [], [[0, 11]], [[0, 12]], [[0, 24]]]
