@@ -16,6 +16,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -306,21 +307,25 @@ def leak_summary(leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     ).withColumnRenamed("id", id_col)
 
 
-def cut_with(built: Automaton, column: int, limit: float):
-    """Worker function: all columns, with hit words cut from the text; texts hit beyond ``limit`` go."""
+def cut_hits(column: int, limit: float):
+    """Worker function: (row, n_words, spans, byte_spans) to the row's columns, with hits cut from the text.
+
+    Texts hit beyond ``limit`` go.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(column)):
-                part = batch.slice(lo, hi - lo)
-                hashes, starts, stops, first = word_hashes(data, offsets)
-                texts, kept = part.column(column).to_pylist(), np.ones(hi - lo, bool)
-                for i, (spans, _) in leaked_words(built, hashes, first).items():
-                    a = first[i]
-                    kept[i] = sum(e - s for s, e in spans) <= limit * (first[i + 1] - a)
-                    edges = [offsets[i], *(x for s, e in spans for x in (starts[a + s], stops[a + e - 1])), offsets[i + 1]]
-                    texts[i] = b"".join(data[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])).decode()
-                columns = [pa.array(texts, part.schema.types[column]) if j == column else c for j, c in enumerate(part.columns)]
-                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names).filter(pa.array(kept))
+            docs = batch.column(0)
+            columns, kept = docs.flatten(), np.ones(len(batch), bool)
+            texts = columns[column].to_pylist()
+            hit = pc.list_value_length(batch.column(3)).fill_null(0).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(hit).tolist():
+                spans, raw = batch.column(2)[i].as_py(), texts[i].encode()
+                kept[i] = sum(b - a for a, b in spans) <= limit * batch.column(1)[i].as_py()
+                edges = [0, *(x for part in batch.column(3)[i].as_py() for x in part), len(raw)]
+                texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+            columns[column] = pa.array(texts, columns[column].type)
+            names = [docs.type.field(i).name for i in range(docs.type.num_fields)]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(kept))
     return run
 
 
@@ -329,8 +334,14 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     """Cut benchmark passages of at least ``window`` words out of every text.
 
     Texts with more than ``limit`` of their words in such passages are dropped.
-    All columns stay as they are but for the text.
+    All passages are found in the text as it came, however many blocks the
+    benchmark has. All columns stay as they are but for the text.
     """
-    for block in item_blocks(benchmark, item_col, item_text_col):
-        docs = docs.mapInArrow(cut_with(build_automaton(block, window), docs.columns.index(text_col), limit), docs.schema)
-    return docs
+    blocks, several = peek(item_blocks(benchmark, item_col, item_text_col))
+    if several:
+        rows = numbered(docs)
+        found = rows.join(joined_scans(rows, text_col, blocks, window), "row").select("doc", "n_words", "spans", "byte_spans")
+    else:
+        found = scan(docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")), next(blocks, None),
+                     window).drop("items")
+    return found.mapInArrow(cut_hits(docs.columns.index(text_col), limit), docs.schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlytics.llm import jobs
-from cartlytics.llm.benchmark_leaks import find_leaks, leak_summary
+from cartlytics.llm.benchmark_leaks import find_leaks, leak_summary, remove_leaks
 from cartlytics.llm.sharding import shard_documents
 from cartlytics.llm.url_rules import judge_urls
 from cartlytics.llm.vector_search import search_vectors
@@ -133,6 +133,22 @@ def test_leaks_of_short_repeated_and_missing_items(spark, texts, monkeypatch, bl
     same_leaks(texts([]), spark.createDataFrame(items, "item_id long, text string"))
 
 
+@pytest.mark.parametrize("block", [500_000, 12])
+def test_cuts_do_not_depend_on_the_benchmarks_size(spark, texts, monkeypatch, block):
+    monkeypatch.setattr("cartlytics.llm.benchmark_leaks.AUTOMATON_WORDS", block)
+    items = spark.createDataFrame([(1, words(0, 40)), (2, words(100, 20)), (3, words(30, 15)), (4, words(200, 12)),
+                                   (5, words(212, 12))], "item_id long, text string")
+    own = words(1000, 40)
+    docs = texts([(1, f"{words(0, 40)} {own} {words(100, 20)}"),  # 60 of 100 words are hit
+                  (2, f"{own} {words(25, 20)}, {words(2000, 9)}"),  # passages of two items overlap
+                  (3, f"\u00e9 {own} {words(200, 24)}!"),  # passages of two items touch
+                  (4, None), (None, ""), (5, own), (5, own)])
+    got = remove_leaks(docs, items)
+    assert got.schema == docs.schema
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(
+        [(2, f"{own} , {words(2000, 9)}"), (3, f"\u00e9 {own} !"), (4, None), (None, ""), (5, own), (5, own)], key=str)
+
+
 @pytest.mark.parametrize("block", [500_000, 12])
 def test_leaks_keep_rows_of_repeated_and_null_ids(spark, texts, monkeypatch, block):
     monkeypatch.setattr("cartlytics.llm.benchmark_leaks.AUTOMATON_WORDS", block)
