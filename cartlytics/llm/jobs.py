@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from cartlytics.sources.tables import read_table
 
 from .benchmark_leaks import find_leaks, leak_summary
+from .fill_in_middle import fill_in_middle, original_text
 from .languages import identify_languages
 from .near_duplicates import link_near_duplicates
 from .pieces import encode_and_restore
 from .repeated_passages import remove_repeats
 from .sharding import shard_documents
+from .token_counts import count_tokens
 from .token_files import write_and_read_tokens
 from .toxicity import score_toxicity
 from .url_rules import judge_urls
@@ -23,6 +25,7 @@ from .vector_search import search_vectors
 SHARDS = 24
 END_ID = 2  # closes every document in token files
 QUERY_EVERY = 100  # vectors whose id it divides are searched for
+CONTEXT_TOKENS = 1024  # longer texts don't fit a model's context
 
 URL_RULES = [  # host with all its subdomains, path prefix, verdict
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -92,3 +95,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from new token files."""
     return write_and_read_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document becomes a fill-in-middle example, with checksums of the example and the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                       F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), CONTEXT_TOKENS)
