@@ -31,4 +31,4 @@ def bought_together(baskets: DataFrame, catalog: DataFrame) -> DataFrame:
     both = F.col("orders_together")
     return pairs.select("product_a", "product_b", "name_a", "name_b", "orders_together",
                         (both / F.col("_n_a")).alias("confidence_ab"), (both / F.col("_n_b")).alias("confidence_ba"),
-                        (both * total / (F.col("_n_a").cast("double") * F.col("_n_b"))).alias("lift"))
+                        (both.cast("double") * total / (F.col("_n_a").cast("double") * F.col("_n_b"))).alias("lift"))

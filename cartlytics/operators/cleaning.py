@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlytics.session import new_run_dir
+from cartlytics.operators.ranks import exact_quantiles, stored
 from cartlytics.functions import (col_of, instant_to_wall_clock, wall_clock, weekday0, weekend_flag,
                                   without_nans)
 
@@ -32,63 +33,50 @@ def normalize_name(name: str) -> str:
 
 # ---------------------------------------------------------------- outlier fences
 
-def quartile_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
-    """One row: exact q1, q3 (linear interpolation) and the k·IQR fences.
+FENCE_SCHEMA = ("step int, column_name string, q1 double, q3 double, lower_fence double, upper_fence double, "
+                "rows_in long, rows_dropped long")
 
-    Values are first counted per distinct value on the executors, so the final
-    exact percentile merges value counts rather than rows.
+
+def outlier_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> list[tuple]:
+    """Per column, as in ``FENCE_SCHEMA``: exact quartiles, the k·IQR fences and the rows coming in and dropped.
+
+    Fences of a later column cover the rows that earlier ones leave. Rows are
+    counted once per combination of values, so ``df`` is read once, whatever
+    the number of columns. A column without values has null fences.
     """
-    values = (df.where(F.col(column).isNotNull())
-                .groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n")))
-    q = values.agg(F.percentile("v", [0.25, 0.75], F.col("n")).alias("q"))
-    return q.select(
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"),
-    ).select(
-        "q1", "q3",
-        (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
-        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
-    )
-
-
-def _inside(column: str, fences: DataFrame) -> Column:
-    # One subquery for both fences.
-    both = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
-    lo, hi = both.getField("lower_fence"), both.getField("upper_fence")
+    left = stored(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")), "fence_counts")
+    found = []
+    for step, c in enumerate(columns, start=1):
+        values = (left.where(F.col(c).isNotNull()).groupBy(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                      .agg(F.sum("rows").alias("rows")))
+        q1, q3 = exact_quantiles(values, (0.25, 0.75)).get(c, (None, None))
+        lower, upper = (None, None) if q1 is None else (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+        inside = _inside(c, lower, upper)
+        counts = left.agg(F.sum("rows").alias("all"), F.sum(F.when(inside, F.col("rows"))).alias("kept")).first()
+        found.append((step, c, q1, q3, lower, upper, counts["all"] or 0, (counts["all"] or 0) - (counts["kept"] or 0)))
+        left = left.where(inside)
+    return found
+
+
+def _inside(column: str, lower: float | None, upper: float | None) -> Column:
     c = F.col(column)
-    return c.isNull() | ((c >= lo) & (c <= hi))
+    return c.isNull() if lower is None else c.isNull() | ((c >= lower) & (c <= upper))
 
 
 def iqr_filter(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Drop rows strictly outside each column's fences, one column after another.
 
-    Fences of a later column are computed on the survivors of the earlier
-    ones. Null values are never dropped.
+    Null values are never dropped. The fences are plain numbers in the
+    resulting plan, so the filter reaches the scan.
     """
-    out = df
-    for c in columns:
-        out = out.where(_inside(c, quartile_fences(out, c, k)))
-    return out
+    for _, c, _, _, lower, upper, _, _ in outlier_fences(df, columns, k):
+        df = df.where(_inside(c, lower, upper))
+    return df
 
 
 def outlier_fence_report(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Per step: the fences, the rows coming in and the rows each step drops."""
-    reports = []
-    current = df
-    for step, c in enumerate(columns, start=1):
-        fences = quartile_fences(current, c, k)
-        inside = _inside(c, fences)
-        counts = current.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(~inside).alias("d"))).scalar()
-        rows_in, rows_dropped = counts.getField("n"), counts.getField("d")
-        reports.append(
-            fences.select(
-                F.lit(step).cast("int").alias("step"), F.lit(c).alias("column_name"),
-                "q1", "q3", "lower_fence", "upper_fence",
-                rows_in.alias("rows_in"), rows_dropped.alias("rows_dropped")))
-        current = current.where(inside)
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    """The fences of every column and the rows that each drops."""
+    return df.sparkSession.createDataFrame(outlier_fences(df, columns, k), FENCE_SCHEMA)
 
 
 # ---------------------------------------------------------------- calendar and tenure
@@ -208,7 +196,7 @@ def dedupe_and_fill(df: DataFrame, id_cols: Sequence[str], order_by: str,
 
 # ---------------------------------------------------------------- filters
 
-def _as_date(value: str | date | datetime) -> date:
+def as_date(value: str | date | datetime) -> date:
     if isinstance(value, datetime):
         return value.date()
     if isinstance(value, date):
@@ -218,8 +206,8 @@ def _as_date(value: str | date | datetime) -> date:
 
 def filter_date_range(df: DataFrame, start, end, ts: str = "order_date") -> DataFrame:
     """Rows whose calendar date of ``ts`` lies in [start, end]; the bound is sargable."""
-    lo = datetime.combine(_as_date(start), datetime.min.time())
-    hi = datetime.combine(_as_date(end) + timedelta(days=1), datetime.min.time())
+    lo = datetime.combine(as_date(start), datetime.min.time())
+    hi = datetime.combine(as_date(end) + timedelta(days=1), datetime.min.time())
     t = F.col(ts)
     return df.where((t >= wall_clock(lo)) & (t < wall_clock(hi)))
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from cartlytics.operators.ranks import count_values, exact_quantiles
+
 NUMERIC_PROFILE_COLUMNS = [
     "order_year", "order_total", "quantity", "mrp", "margin_percentage", "total_orders",
     "avg_order_value", "delivery_time_minutes", "delivery_duration", "delivery_delay",
@@ -31,25 +33,22 @@ def _long_form(df: DataFrame, columns: Sequence[str], cast: str) -> DataFrame:
 def describe_columns(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE_COLUMNS) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column.
 
-    Values are counted per distinct value before the exact percentile, so the
-    final merge handles value counts, not rows. Columns with no values still
-    get a row with count 0.
+    One scan counts the rows of every value; all figures come from the counts.
+    Columns with no values still get a row with count 0.
     """
-    long = _long_form(df, columns, "double")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    quart = per_value.groupBy("column_name").agg(
-        F.percentile("value", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
-                                            "column_name string, position int")
-    return (names.join(moments, "column_name", "left").join(quart, "column_name", "left")
-                 .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-                         "mean", "std", "min",
-                         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                         F.col("q")[2].alias("p75"), "max"))
+    counts = count_values(df, columns)
+    quartiles = exact_quantiles(counts, (0.25, 0.5, 0.75))
+    n, v = F.col("rows"), F.col("value")
+    means = counts.groupBy("column_name").agg((F.sum(v * n) / F.sum(n)).alias("mean"))
+    # Squares are taken about the mean, or large values with a small spread would lose it.
+    figures = counts.join(means, "column_name").groupBy("column_name").agg(
+        F.sum(n).alias("count"), F.first("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) ** 2), F.sum(n) - 1)).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    names = df.sparkSession.createDataFrame([(c, *quartiles.get(c, (None,) * 3)) for c in columns],
+                                            "column_name string, p25 double, p50 double, p75 double")
+    return names.join(figures, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str] = TEXT_PROFILE_COLUMNS) -> DataFrame:
@@ -64,39 +63,29 @@ def value_counts(df: DataFrame, columns: Sequence[str] = TEXT_PROFILE_COLUMNS) -
         F.row_number().over(ranked).cast("int").alias("rank"))
 
 
-def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
-    """Equal-width bins between min and max, empty bins included.
-
-    The last bin also holds the maximum; a constant column gets one bin.
-    Bounds are scalar subqueries, so the rows are binned in one pass.
-    """
-    vals = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    # One subquery for both bounds; every use below shares it.
-    bounds = stats.select(F.struct("lo", "hi")).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = (hi - lo) / F.lit(float(bins))
-    nbins = F.when(hi == lo, F.lit(1)).otherwise(F.lit(bins))
-    idx = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins)))
-    counted = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    grid = stats.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
-    start = F.when(hi == lo, lo).otherwise(lo + (F.col("bin") - 1) * width)
-    end = F.when(hi == lo, hi).otherwise(lo + F.col("bin") * width)
-    return (grid.join(counted, "bin", "left")
-                .select(F.lit(column).alias("column_name"), F.col("bin").cast("int").alias("bin"),
-                        start.alias("bin_start"), end.alias("bin_end"),
-                        F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-
-
 def value_histograms(df: DataFrame, spec: Sequence[tuple[str, int]] = (("order_total", 30),
                                                                       ("delivery_time_minutes", 20))) -> DataFrame:
-    parts = [histogram(df, c, n) for c, n in spec]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Equal-width bins between each column's min and max, empty bins included.
+
+    One scan counts the rows of every value of all columns, and the counts are
+    binned. The last bin also holds the maximum; a constant column gets one
+    bin. NaN takes no part.
+    """
+    counts = count_values(df, [c for c, _ in spec]).where(~F.isnan("value"))
+    bounds = counts.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+    bins = dict(spec)
+    # One row per column: its bounds and number of bins.
+    sizes = df.sparkSession.createDataFrame([(r.column_name, r.lo, r.hi, 1 if r.lo == r.hi else bins[r.column_name]) for r in bounds],
+                                            "column_name string, lo double, hi double, bins int")
+    lo, hi, n = F.col("lo"), F.col("hi"), F.col("bins")
+    width = (hi - lo) / n
+    place = F.when(n == 1, 1).otherwise(F.least(F.floor((F.col("value") - lo) / width).cast("int") + 1, n))
+    counted = counts.join(F.broadcast(sizes), "column_name").groupBy("column_name", place.alias("bin")).agg(F.sum("rows").alias("rows"))
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(1), n)).alias("bin"))
+    end = F.when(F.col("bin") == n, hi).otherwise(lo + F.col("bin") * width)
+    return (grid.join(counted, ["column_name", "bin"], "left")
+                .select("column_name", F.col("bin").cast("int").alias("bin"), (lo + (F.col("bin") - 1) * width).alias("bin_start"),
+                        end.alias("bin_end"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
 def filter_domain(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlytics.operators import cleaning, delivery, kpis, scorecards, timeframes, timeseries
+from cartlytics.operators import delivery, kpis, scorecards, timeframes, timeseries
 from cartlytics.plans import preparation as prep
 from cartlytics.session import new_run_dir
 from cartlytics.sources.tables import read_order_feed
@@ -33,13 +33,12 @@ PAGE_REPORTS = {
 def filtered_dashboard_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scorecards and headline reports of the prepared orders within a date range and chosen categories.
 
-    Outlier fences cover the whole table; the filter comes after them. The
-    filtered orders are stored once, and every report of the page reads them.
+    Outlier fences cover the whole table; the filter comes after them and
+    reads only its months of the published orders. The filtered orders are stored once, and every report of the page reads them.
     """
     out = out_dir or new_run_dir(spark, "filtered_dashboard")
-    prepared = prep.prepare_orders_job(spark, data_dir, f"{out}/prepared_orders")
     chosen = prep.write_table(
-        cleaning.dashboard_slice(prepared, prep.SLICE_START, prep.SLICE_END, list(prep.SLICE_CATEGORIES)),
+        prep.report_orders(spark, data_dir, prep.SLICE_START, prep.SLICE_END, list(prep.SLICE_CATEGORIES)),
         f"{out}/filtered_orders")
     for name, report in PAGE_REPORTS.items():
         report(chosen).write.parquet(f"{out}/{name}")

@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlytics.operators import cleaning, forecasting, models, planning
+from cartlytics.operators import forecasting, models, planning
 from cartlytics.operators import features as feat
 from cartlytics.operators import timeseries as ts
-from cartlytics.plans.preparation import write_table
+from cartlytics.plans.preparation import report_orders, write_table
 from cartlytics.session import materialize, new_run_dir
 from cartlytics.sources import csv_files
 from cartlytics.sources.tables import read_order_feed
@@ -131,7 +131,7 @@ def backtest_and_export_job(spark: SparkSession, data_dir: str, out_dir: str | N
 def forecast_dashboard_v2_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare three models, roll the best forward 90 days with bands and revenue."""
     out = out_dir or new_run_dir(spark, "forecast_dashboard")
-    prepared = write_table(cleaning.prepare_orders(_feed(spark, data_dir)), f"{out}/prepared_orders")
+    prepared = report_orders(spark, data_dir)
     daily, ff = compare_features(prepared)
     names = feat.COMPARE.feature_names()
     metrics, best, fitted = forecasting.compare_candidates(ff, names)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlytics.session import output_root
-from cartlytics.sources.feed_exports import ExportLoader, loader_folder
+from cartlytics.session import folder_of_source
+from cartlytics.sources.feed_exports import ExportLoader
 from cartlytics.sources.tables import read_feed_lines
 
 
@@ -16,6 +16,6 @@ def ingest_feed_exports_job(spark: SparkSession, data_dir: str, target: str | No
     stable folder for this source under the output root), so a rerun or a
     restart after a failure loads nothing twice.
     """
-    loader = ExportLoader(spark, target or loader_folder(output_root(spark), data_dir))
+    loader = ExportLoader(spark, target or folder_of_source(spark, "feed_exports", data_dir))
     loader.load(read_feed_lines(spark, data_dir))
     return loader.typed_rows()

@@ -1,7 +1,7 @@
 """Jobs that clean and slice the landing table.
 
-``prepare_orders_job`` writes the dashboard's prepared rows as a table that
-later reports read; ``current_order_lines_job`` writes the deduplicated
+``prepare_orders_job`` publishes the dashboard's prepared rows as a table that
+all reports share; ``current_order_lines_job`` writes the deduplicated
 current version of every order line.
 """
 
@@ -10,11 +10,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlytics.functions import sum_or_zero
 from cartlytics.operators import cleaning
 from cartlytics.plans.sqlparts import CLEAN_FEED
-from cartlytics.session import new_run_dir
+from cartlytics.session import folder_of_source, new_run_dir
 from cartlytics.sources import csv_files
+from cartlytics.sources.published import PublishedTable, source_state
 from cartlytics.sources.tables import read_order_feed, read_product_catalog
 
 FENCE_COLUMNS = ("order_total", "delivery_time_minutes")
@@ -29,10 +32,40 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def prepare_orders_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Clean, drop outliers, add calendar parts and tenure; written as a table."""
-    prepared = cleaning.prepare_orders(read_order_feed(spark, data_dir), fence_columns=FENCE_COLUMNS)
-    return write_table(prepared, path or new_run_dir(spark, "prepared_orders"))
+def published_orders(spark: SparkSession, data_dir: str) -> PublishedTable:
+    """The shared table of a folder's prepared orders."""
+    return PublishedTable(spark, folder_of_source(spark, "prepared_orders", data_dir))
+
+
+def prepare_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, drop outliers, add calendar parts and tenure; published as the newest version of the shared table."""
+    feed = read_order_feed(spark, data_dir)
+    prepared = cleaning.prepare_orders(feed, fence_columns=FENCE_COLUMNS)
+    table = published_orders(spark, data_dir)
+    return table.read(table.publish(prepared, source_state(read_order_feed(spark, data_dir, nan_as_null=False))))
+
+
+def report_orders(spark: SparkSession, data_dir: str, start=None, end=None, categories=None) -> DataFrame:
+    """The prepared orders that reports read, of a date range and of some categories if given.
+
+    They come from the newest complete version; only when the landing table has
+    changed since is a new one published first.
+    """
+    table = published_orders(spark, data_dir)
+    version = table.newest(source_state(read_order_feed(spark, data_dir, nan_as_null=False)))
+    if version is None:
+        prepare_orders_job(spark, data_dir)
+        version = table.newest()
+    return table.read(version, start, end, categories)
+
+
+def publish_report_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the prepared orders and sum up, per month and category, what the newest version holds."""
+    prepare_orders_job(spark, data_dir)
+    return (published_orders(spark, data_dir).read()
+            .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "category")
+            .agg(F.count(F.lit(1)).alias("orders"), sum_or_zero("order_total").alias("revenue"),
+                 F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
 
 
 def _fenced_sql(source: str, column: str, name: str) -> str:
@@ -56,6 +89,12 @@ SELECT s2.* REPLACE (year(s2.order_date)::INTEGER AS order_year),
 FROM s2 LEFT JOIN fo ON s2.customer_id_x = fo.customer_id_x
 """
 
+PUBLISH_REPORT_ORDERS_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, category, count(*)::BIGINT AS orders, coalesce(sum(order_total), 0) AS revenue,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM ({PREPARE_ORDERS_SQL}) GROUP BY 1, 2
+"""
+
 
 def outlier_fences_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two sequential interquartile fences and the rows each drops."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlytics.session import new_run_dir
+from cartlytics.session import folder_of_source
 from cartlytics.sources.tables import ORDER_FEED, read_table, stream_path
 from cartlytics.streaming import feeds
 
 
 def _follow(spark: SparkSession, data_dir: str, keep, name: str) -> DataFrame:
-    run = new_run_dir(spark, name)
+    """Bring one table of the source up to date; a later call goes on from its checkpoint."""
+    run = folder_of_source(spark, name, data_dir)
     schema = read_table(spark, data_dir, ORDER_FEED).schema
     return keep(spark, stream_path(data_dir, ORDER_FEED), schema, f"{run}/table", f"{run}/checkpoint")
 

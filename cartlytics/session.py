@@ -9,6 +9,8 @@ test) is a private scratch folder created.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -81,6 +83,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def folder_of_source(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for what a job keeps of one source, so that later runs find it.
+
+    It is named by a digest of the whole location; two sources never share one.
+    """
+    location = source if "://" in source else os.path.abspath(source)
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(location.encode()).hexdigest()}"
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 

@@ -50,8 +50,12 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with its schema."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read CSV written by :func:`write_csv` back with its schema.
+
+    Large files are split over tasks. Fields that hold line breaks need
+    ``multiline``, and then each file is read by one task.
+    """
     return with_empty_texts(spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
                             .option("mode", "FAILFAST").schema(schema).csv(path))
 
@@ -65,21 +69,24 @@ def export_by_value(df: DataFrame, column: str, path: str) -> DataFrame:
     """
     folder_col = f"{column}_folder"
     rows = df.where(F.col(column).isNotNull())
-    write_csv(rows.withColumn(folder_col, F.col(column)), path, partition_by=[folder_col])
-    back = read_csv(df.sparkSession, path, df.schema.add(folder_col, T.StringType()))
+    # Dealt by size: a large value is split over tasks and small ones share a task, which bounds the number of files.
+    write_csv(rows.withColumn(folder_col, F.col(column)).hint("rebalance", folder_col), path, partition_by=[folder_col])
+    back = read_csv(df.sparkSession, path, T.StructType([*df.schema.fields, T.StructField(folder_col, T.StringType())]), multiline=True)
     return back.groupBy(column).agg(F.count(F.lit(1)).alias("rows_written"))
 
 
-def read_orders_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (), timestamps: Sequence[str] = ()) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (), timestamps: Sequence[str] = (),
+                    multiline: bool = False) -> DataFrame:
     """Read a header CSV of orders: every field as text, names normalised, then typed.
 
     Names are trimmed, lower-cased and spaces become ``_`` before any column is
     looked up. Numbers and timestamps are parsed by pattern; text that does
-    not parse becomes null rather than failing the load.
+    not parse becomes null rather than failing the load. Fields that hold line
+    breaks need ``multiline``; without it, large files are split over tasks.
     """
     from cartlytics.operators.cleaning import coerce_numerics, coerce_timestamps, normalize_column_names
 
-    raw = (spark.read.options(**{**READ_OPTIONS, "inferSchema": "false"}).option("multiLine", "true")
+    raw = (spark.read.options(**{**READ_OPTIONS, "inferSchema": "false"}).option("multiLine", str(multiline).lower())
                 .csv(path))
     named = normalize_column_names(with_empty_texts(raw))
     return coerce_timestamps(coerce_numerics(named, numeric), timestamps)

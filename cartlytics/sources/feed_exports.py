@@ -15,8 +15,6 @@ committed run already holds.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -191,12 +189,3 @@ class ExportLoader:
         self.spark.createDataFrame([(True,)], "committed boolean").write.mode("errorifexists").parquet(
             f"{self.target}/commits/run={run}")
         return run
-
-
-def loader_folder(root: str, source: str) -> str:
-    """A stable target folder per source folder, so reruns find their own loads.
-
-    It is named by a digest of the whole location; two sources never share one.
-    """
-    location = source if "://" in source else os.path.abspath(source)
-    return f"{root.rstrip('/')}/feed_exports/{hashlib.sha256(location.encode()).hexdigest()}"

@@ -184,16 +184,30 @@ def keep_current_lines(spark: SparkSession, landing: str, schema: T.StructType,
 
 def keep_daily_totals(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str,
                       files_per_trigger: int = 1000, lateness_hours: int = 48) -> DataFrame:
-    """Bring the daily totals at ``table`` up to date; days that are finished go to ``table``-finished."""
+    """Bring the daily totals at ``table`` up to date; days that are finished go to ``table``-finished.
+
+    A file that lands late can still change a finished day, which is then
+    written again; ``finished_totals`` reads each day's last row.
+    """
     sink = BatchTable(spark, table, add_days)
     days = run_available(read_feed_stream(spark, landing, schema, files_per_trigger),
                          lambda rows: day_sums(rows, lateness_hours), sink, checkpoint)
     columns = ["date", "orders", "revenue"]
-    BatchTable(spark, f"{table}-finished", DataFrame.distinct).write_batch(
-        finished_days(days, lateness_hours).select(columns), sink.last_batch())
+    batch = sink.last_batch()
+    done = finished_days(days, lateness_hours).select(*columns, F.lit(batch).cast("long").alias("batch"))
+    BatchTable(spark, f"{table}-finished", last_of_day).write_batch(done, batch)
     return days.where(F.col("date").isNotNull()).select(columns)
 
 
+def last_of_day(rows: DataFrame) -> DataFrame:
+    return latest_lines(rows, ("date",), "batch")
+
+
+def finished_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Orders and revenue of every finished day, one row a date."""
+    return BatchTable(spark, f"{table}-finished", last_of_day).current().drop("batch")
+
+
 def keep_partner_minutes(spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str,
                          files_per_trigger: int = 1000, lateness_hours: int = 6) -> DataFrame:
     """Bring the partner-hour table at ``table`` up to date with the landing folder."""

@@ -6,7 +6,7 @@ from cartlytics.plans import planning, preparation, reports, series
 
 JOBS = [getattr(m, n) for m in (reports, preparation, series, planning) for n in dir(m)
         if n.endswith(("_report", "_job")) and callable(getattr(m, n))
-        and n not in ("export_category_files_job", "forecast_stock_bands_job", "prepare_orders_job",
+        and n not in ("export_category_files_job", "forecast_stock_bands_job", "prepare_orders_job", "publish_report_orders_job",
                       "current_order_lines_job", "feed_quality_report_job")]
 
 BARRIERS = {"Aggregate", "GlobalLimit", "LocalLimit", "Generate", "Union", "Deduplicate", "Expand"}

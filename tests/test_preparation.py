@@ -13,6 +13,7 @@ from tests.compare import assert_same
 
 CASES = [
     (p.prepare_orders_job, p.PREPARE_ORDERS_SQL),
+    (p.publish_report_orders_job, p.PUBLISH_REPORT_ORDERS_SQL),
     (p.outlier_fences_report, p.OUTLIER_FENCES_SQL),
     (p.customer_tenure_report, p.CUSTOMER_TENURE_SQL),
     (p.current_order_lines_job, p.CURRENT_ORDER_LINES_SQL),
@@ -40,7 +41,7 @@ def test_category_export_round_trip(spark, odd):
     counts = csv_files.export_by_value(raw, "category", path)
     folders = [d for d in os.listdir(path.replace("file:", "")) if d.startswith("category_folder=")]
     assert len(folders) == counts.count()
-    back = csv_files.read_csv(spark, path, raw.schema.add("category_folder", "string")).drop("category_folder")
+    back = csv_files.read_csv(spark, path, raw.schema.add("category_folder", "string"), multiline=True).drop("category_folder")
     expected = raw.where(F.col("category").isNotNull())
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0

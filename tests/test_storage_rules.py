@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from cartlytics.operators.cleaning import customer_tenure
 from cartlytics.operators.forecasting import extend_with_zeros
-from cartlytics.session import checkpoint_dir
+from cartlytics.session import checkpoint_dir, folder_of_source
 from cartlytics.sources.csv_files import read_csv, write_csv
-from cartlytics.sources.feed_exports import loader_folder
 
 
-def test_similar_sources_have_their_own_folders():
+def test_similar_sources_have_their_own_folders(spark):
     long = "/data/" + "x" * 200
     sources = ["/data/a-b", "/data/a_b", long + "/1", "s3://bucket/a", "s3://other/a", "/y" + long + "/1"]
-    assert len({loader_folder("/out", s) for s in sources}) == len(sources)
+    assert len({folder_of_source(spark, "loads", s) for s in sources}) == len(sources)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlytics.plans import streams
-from cartlytics.session import new_run_dir
+from cartlytics.session import folder_of_source, new_run_dir
 from cartlytics.streaming import feeds
 from tests.compare import assert_same
 
@@ -118,6 +118,33 @@ def test_only_days_that_cannot_change_are_finished(spark):
     assert [r.date for r in done.collect()] == [dt.date(2024, 1, 1)]  # the feed has come to the 4th
 
 
+def test_a_late_file_leaves_one_row_per_finished_day(spark):
+    run = new_run_dir(spark, "stream_test")
+    land(spark, f"{run}/landing", DROPS)
+    feeds.keep_daily_totals(spark, f"{run}/landing/*", schema(spark), f"{run}/table", f"{run}/ckpt", 1)
+    before = [tuple(r) for r in feeds.finished_totals(spark, f"{run}/table").collect()]
+    late = [(9, 10, t(1, 7), 11.0, 7, 12.0, "On Time", t(1, 8))]  # received in time, but its file lands last
+    spark.createDataFrame(late, SCHEMA).coalesce(1).write.parquet(f"{run}/landing/drop-00009")
+    feeds.keep_daily_totals(spark, f"{run}/landing/*", schema(spark), f"{run}/table", f"{run}/ckpt", 1)
+    after = [tuple(r) for r in feeds.finished_totals(spark, f"{run}/table").collect()]
+    assert before == [(dt.date(2024, 1, 1), 5, 400.0)] and after == [(dt.date(2024, 1, 1), 6, 411.0)]
+
+
+def test_a_second_run_reads_only_new_files(spark, tmp_path):
+    feed = tmp_path / "order_feed.parquet"
+    spark.createDataFrame(DROPS[0], SCHEMA).coalesce(1).write.parquet(str(feed))
+    first = streams.daily_totals_job(spark, str(tmp_path))
+    assert [r.orders for r in first.collect()] == [3]
+    folder = folder_of_source(spark, "stream_daily_totals", str(tmp_path))
+    batches = feeds.BatchTable(spark, f"{folder}/table", feeds.add_days)
+    assert batches.last_batch() == 0
+    again = streams.daily_totals_job(spark, str(tmp_path))
+    assert again.collect() == first.collect() and batches.last_batch() == 0
+    spark.createDataFrame(DROPS[1], SCHEMA).coalesce(1).write.mode("append").parquet(str(feed))
+    assert sorted(r.orders for r in streams.daily_totals_job(spark, str(tmp_path)).collect()) == [1, 5]
+    assert batches.last_batch() == 1
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", [(streams.current_lines_job, streams.UPSERT_ORDER_LINES_STREAM_SQL),
                                      (streams.daily_totals_job, streams.STREAMING_DAILY_TOTALS_SQL),
