@@ -106,21 +106,35 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- frozen forecast
 
 def frozen_forecast(ff: DataFrame, daily: DataFrame, names: Sequence[str], preset: feat.FeaturePreset,
-                    trees: int, depth: int, rate: float, horizon: int = 240) -> DataFrame:
+                    trees: int, depth: int, rate: float, horizon: int = 240, keys: Sequence[str] = ()) -> DataFrame:
     """Refit on all feature rows, then predict ``horizon`` future dates at once.
 
     Only calendar features change; every other feature keeps its value from
-    the series' tail state.
+    the series' tail state. A covariate that the last day lacks keeps its last
+    known value. With ``keys``, features and orders are standardised per
+    series and one model serves them all.
     """
-    scaler = models.fit_scaler(ff, names)
-    model = models.fit(models.gbt(trees, depth, rate), scaler.apply(ff, names), names)
-    state = feat.series_tail_state(ff, daily, preset.lags, preset.windows)
+    own = list(keys)
+    if not own:  # a single series
+        own, ff, daily = ["_series"], ff.withColumn("_series", F.lit(0)), daily.withColumn("_series", F.lit(0))
+    spread = {c: F.stddev_pop(F.col(c).cast("double")) for c in [*names, "label"]}
+    last = {c: F.max_by(c, "date").alias(f"_last_{c}") for c in preset.covariates}
+    scales = materialize(ff.groupBy(*own).agg(
+        *[F.avg(c).alias(f"_mean_{c}") for c in spread],
+        *[F.when(s > 0, s).otherwise(1.0).alias(f"_std_{c}") for c, s in spread.items()], *last.values()))
+
+    def scaled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return df.join(scales, own).withColumns({c: (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_std_{c}") for c in columns})
+
+    model = models.fit(models.gbt(trees, depth, rate), scaled(ff, [*names, "label"]), names)
+    state = feat.series_tail_state(ff, daily, preset.lags, preset.windows, own).join(scales.select(*own, *[f"_last_{c}" for c in last]), own)
+    state = state.withColumns({c: F.coalesce(c, f"_last_{c}") for c in last}).drop(*[f"_last_{c}" for c in last])
     future = state.select(
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("date"),
         *[c for c in state.columns if c != "last_date"])
-    future = ts.calendar_columns(future, parts=preset.calendar)
-    scored = models.predict(model, scaler.apply(future, names), names, ["date"])
-    return scored.select("date", F.col("predicted").alias("forecast"))
+    future = scaled(ts.calendar_columns(future, parts=preset.calendar), names)
+    scored = models.predict(model, future, names, [*own, "date", "_mean_label", "_std_label"])
+    return scored.select(*keys, "date", (F.col("predicted") * F.col("_std_label") + F.col("_mean_label")).alias("forecast"))
 
 
 # ---------------------------------------------------------------- recursive forecast

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlytics.operators import planning
+from cartlytics.operators import group_models, planning
 from cartlytics.plans.preparation import write_table
 from cartlytics.session import new_run_dir
 from cartlytics.sources.tables import read_order_feed, read_product_catalog
@@ -47,3 +47,21 @@ def group_demand_plans_job(spark: SparkSession, data_dir: str, out_dir: str | No
     planning.hiring_plan(monthly, keys=GROUP).write.parquet(f"{out}/hiring_plan")
     means = sales.groupBy(*GROUP).agg(F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("mean_value"))
     return planning.monthly_plan(fc, means, GROUP, BUFFER_PCT)
+
+
+def group_model_selection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backtest three models for every area and category, and forecast 90 days with each one's best.
+
+    Writes every test prediction and the forecasts; returns the errors per
+    group and model.
+    """
+    out = out_dir or new_run_dir(spark, "group_model_selection")
+    sales = write_table(group_daily_sales(read_order_feed(spark, data_dir), read_product_catalog(spark, data_dir)),
+                        f"{out}/daily_sales")
+    first, last = sales.agg(F.min("date"), F.max("date")).first()
+    frame = write_table(group_models.model_frame(sales, GROUP, first, last), f"{out}/features")
+    linear = write_table(group_models.fit_linear(frame, GROUP), f"{out}/linear_models")
+    predictions = write_table(group_models.backtest(frame, GROUP, linear), f"{out}/test_predictions")
+    scores = write_table(group_models.choose_models(predictions, GROUP), f"{out}/scores")
+    group_models.forecast_by_best(frame, GROUP, scores.where("best"), linear, HORIZON_DAYS).write.parquet(f"{out}/forecast")
+    return scores.select(*GROUP, "model", "n_test", "mae", "rmse", "mape", "best")
