@@ -7,6 +7,7 @@ many rows a batch holds; one longer text forms a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TABLES: dict[str, np.ndarray] = {}
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system; workers are reused and would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and each text's offsets; null counts as empty."""
     if column.null_count:
@@ -48,6 +57,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES,
     data, offsets = utf8_bytes(column)
     for lo, hi in slices(offsets, size, texts):
         yield lo, hi, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
+    hand_back_memory()
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
