@@ -3,6 +3,9 @@
 Each stage takes all that its predecessor kept: toxic documents go, one of
 each group of near copies stays, repeated passages and benchmark passages are
 cut out, and the rest is encoded.
+
+Ids are unique. Rows without an id, null and empty texts and nulls in other
+columns pass through every stage; only toxic documents and near copies go.
 """
 
 from __future__ import annotations
@@ -20,6 +23,21 @@ from cartlytics.llm.toxicity import score_toxicity
 from cartlytics.sources.tables import read_table
 
 
+# Texts are rewritten by every stage. Smaller row groups and batches keep what writers and workers hold at once
+# far below an executor's memory, whatever the texts' lengths.
+BUFFERS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "10",
+           "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
+def with_small_buffers(stage):
+    """The stage with ``BUFFERS`` set; its result is computed when it is written, so the session keeps them."""
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        for name, value in BUFFERS.items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, data_dir)
+    return run_stage
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
     scores = score_toxicity(docs, read_table(spark, data_dir, "labels"))
@@ -33,9 +51,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that a smaller id holds too."""
-    kept = remove_repeats(docs).select("doc_id", F.col("kept_text").alias("text"))
-    return with_length(docs.drop("text").join(kept, "doc_id").select(docs.columns))
+    """Documents without passages that a smaller id holds too; those without an id stay as they are."""
+    known = docs.where("doc_id IS NOT NULL")
+    kept = remove_repeats(known).select("doc_id", F.col("kept_text").alias("text"))
+    cut = known.drop("text").join(kept, "doc_id").select(docs.columns)
+    return with_length(cut.unionByName(docs.where("doc_id IS NULL")))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,11 +73,11 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near copies", drop_near_copies),
-    ("repeated passages", cut_repeats),
-    ("benchmark passages", cut_benchmark),
-    ("piece encoding", encode),
+    ("toxicity", with_small_buffers(drop_toxic)),
+    ("near copies", with_small_buffers(drop_near_copies)),
+    ("repeated passages", with_small_buffers(cut_repeats)),
+    ("benchmark passages", with_small_buffers(cut_benchmark)),
+    ("piece encoding", with_small_buffers(encode)),
 ]
 
 
