@@ -21,7 +21,6 @@ from .text_kernels import prefix_hashes, range_hashes, spread_ranges, text_slice
 
 MARKER = "▁"  # stands for a space inside pieces
 SPACE = 32
-SLICE = 4 << 20
 WORDS = 8192  # words cut in step; their arrays fit the processor's cache
 UNKNOWN_PENALTY = 10.0
 
@@ -182,7 +181,7 @@ def encoder(trie: PieceTrie):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             plain = pc.replace_substring(batch.column(1), MARKER, " ")
-            for lo, hi, data, offsets in text_slices(plain, SLICE):
+            for lo, hi, data, offsets in text_slices(plain):
                 ids, counts = encode_slice(trie, data, offsets)
                 ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(

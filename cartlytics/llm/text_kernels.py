@@ -15,6 +15,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1 << 12
+TABLE_SIZE = 2 * SLICE_BYTES  # powers that a worker keeps
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TABLES: dict[str, np.ndarray] = {}
@@ -22,6 +23,8 @@ _TABLES: dict[str, np.ndarray] = {}
 
 def hand_back_memory() -> None:
     """Return freed memory to the system; workers are reused and would keep the most that any task has needed."""
+    for name in [n for n, table in _TABLES.items() if len(table) > TABLE_SIZE]:
+        del _TABLES[name]  # made for one long text
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
     if trim:
@@ -98,13 +101,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(name: str, base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n-1) modulo 2**64, grown and kept per worker."""
+    """base**0 to base**(n-1) modulo 2**64, kept per worker; those for long texts only until the batch ends."""
     known = _TABLES.get(name)
     if known is None or len(known) < n:
-        size = 1 << max(n - 1, SLICE_BYTES).bit_length()
-        known = np.full(size, np.uint64(base))
+        known = np.full(max(n, TABLE_SIZE), np.uint64(base))
         known[0] = 1
-        _TABLES[name] = known = np.cumprod(known)
+        _TABLES[name] = known = np.cumprod(known, out=known)
     return known[:n]
 
 
