@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1 << 12
-TABLE_SIZE = 2 * SLICE_BYTES  # powers that a worker keeps
+TABLE_SIZE = 4 * SLICE_BYTES  # powers that a worker keeps at most
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TABLES: dict[str, np.ndarray] = {}
@@ -104,7 +104,8 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64, kept per worker; those for long texts only until the batch ends."""
     known = _TABLES.get(name)
     if known is None or len(known) < n:
-        known = np.full(max(n, TABLE_SIZE), np.uint64(base))
+        size = 1 << max(n - 1, SLICE_BYTES).bit_length()  # doubled, so that growing texts rarely make a new table
+        known = np.full(size, np.uint64(base))
         known[0] = 1
         _TABLES[name] = known = np.cumprod(known, out=known)
     return known[:n]
