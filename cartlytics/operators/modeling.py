@@ -83,24 +83,6 @@ def standardize_long(features: DataFrame, feature_cols: Sequence[str], train: Co
                         ((F.col("raw") - F.col("mean")) / F.col("std")).alias("scaled")))
 
 
-def standardize_wide(features: DataFrame, feature_cols: Sequence[str], train: Column) -> DataFrame:
-    """Scale feature columns in place with training-only mean and population std.
-
-    Statistics are one aggregate; each is a scalar subquery, so no join is needed.
-    """
-    aggs = []
-    for c in feature_cols:
-        v = F.when(train, F.col(c).cast("double"))
-        aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
-    stats = features.agg(*aggs)
-    cols = {}
-    for c in feature_cols:
-        m = stats.select(f"m_{c}").scalar()
-        s = stats.select(F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}"))).scalar()
-        cols[c] = (F.col(c).cast("double") - m) / s
-    return features.withColumns(cols)
-
-
 def regression_metrics(pred: DataFrame, group_cols: Sequence[str] = ("model",), n_features: int = 1,
                        actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """R², adjusted R², MAE, MSE, RMSE, MAPE (percent), explained variance, max error."""
