@@ -54,7 +54,7 @@ class VectorBlock:
             if len(sure) >= k:  # so many score at least this
                 least = max(least, np.partition(sure, len(sure) - k)[len(sure) - k])
             rows = rows[(high >= least) & (low <= most)]
-        kind = np.promote_types(self.exact, other.exact)
+        kind = self.exact if self.exact == other.exact else np.int64
         scores = (self.vectors[rows].astype(kind) @ other.vectors[anchor].astype(kind)).astype(np.int64)
         inside = (scores >= least) & (scores <= most)
         rows, scores = rows[inside], scores[inside]
@@ -104,7 +104,8 @@ def as_table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
 
 
 def spread_over(n: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
+    """One row for each of ``n`` blocks, numbered by longs as ``pmod`` gives them: equal ints are dealt elsewhere."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))
 
 
 def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, percent: int = 80,

@@ -59,6 +59,24 @@ def test_equal_to_all_pairs(spark, monkeypatch, blocks):
     assert sorted(map(tuple, found.collect())) == by_all_pairs(rows, 4)
 
 
+def test_blocks_meet_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_VECTORS", 60)
+    monkeypatch.setattr(module, "BLOCK_ANCHORS", 15)
+    rows = clustered(3, 300, 6, 4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would share one partition
+    try:
+        found = mine_hard_negatives(table(spark, rows), F.col("vec_id") % 4 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(map(tuple, found)) == by_all_pairs(rows, 4)
+
+
+def test_one_large_vector_keeps_scores_exact():
+    small = VectorBlock(np.array([0]), np.array([0]), np.array([[3, 5]]))
+    large = VectorBlock(np.array([1]), np.array([0]), np.array([[2 ** 55 + 1, 1]]))
+    assert large.best(small, 0, np.array([0]), -np.inf, np.inf, 1)[1].tolist() == [3 * (2 ** 55 + 1) + 5]
+
+
 def test_summaries_bound_every_score_and_spare_exact_ones():
     draw = np.random.default_rng(4)
     # Neighbouring components of these made-up vectors are alike, as in smoothed signals.
