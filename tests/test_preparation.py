@@ -1,10 +1,12 @@
 """Preparation jobs against reference SQL, plus write and round-trip checks."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartlytics.operators import cleaning
 from cartlytics.plans import preparation as p
 from cartlytics.session import new_run_dir
 from cartlytics.sources import csv_files
@@ -45,3 +47,29 @@ def test_category_export_round_trip(spark, odd):
     expected = raw.where(F.col("category").isNotNull())
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
+
+
+def test_prepared_orders_come_in_parts_of_bounded_size(spark, monkeypatch):
+    """Made-up orders: one customer has half of them, and some lack a customer or a time."""
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 200, raising=False)
+    start = dt.datetime(2024, 1, 31, 22)
+    rows = [(i, None if i % 50 == 1 else 7 if i % 2 else i % 300, None if i % 40 == 3 else start + dt.timedelta(hours=i * 37 % 4001))
+            for i in range(4000)]
+    orders = spark.createDataFrame(rows + rows[:20], "order_id long, customer_id_x long, order_date timestamp_ntz")
+    prepared = cleaning.prepare_orders(orders, outliers=False)
+    sizes = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 400
+    columns = [*orders.columns, "first_order_date", "customer_tenure"]
+    assert (sorted(map(str, prepared.select(columns).collect()))
+            == sorted(map(str, cleaning.customer_tenure(orders).select(columns).collect())))
+
+
+def test_whole_rows_are_shuffled_once(spark, odd):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more customers than can be broadcast
+    try:
+        plan = cleaning.prepare_orders(read_order_feed(spark, odd), outliers=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    carried = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(carried) == 2 and "SortMergeJoin" not in plan  # customers' first orders, and the rows
