@@ -42,7 +42,8 @@ def prepare_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_order_feed(spark, data_dir)
     prepared = cleaning.prepare_orders(feed, fence_columns=FENCE_COLUMNS)
     table = published_orders(spark, data_dir)
-    return table.read(table.publish(prepared, source_state(read_order_feed(spark, data_dir, nan_as_null=False))))
+    state = source_state(read_order_feed(spark, data_dir, nan_as_null=False))
+    return table.read(table.publish(prepared, state, by_month=True))
 
 
 def report_orders(spark: SparkSession, data_dir: str, start=None, end=None, categories=None) -> DataFrame:

@@ -7,7 +7,7 @@ Nothing is deleted: readers of an older version keep their files. Remove old
 versions once nothing reads them.
 
 Rows lie in a folder per month, sorted by category, so a filter on the time
-reads only its months and one on the category skips most of their files.
+reads only its months and one on the category skips most of their pages.
 """
 
 from __future__ import annotations
@@ -55,16 +55,18 @@ class PublishedTable:
         row = found.orderBy(F.desc("published_us"), F.desc("version")).first()
         return row.version if row else None
 
-    def publish(self, rows: DataFrame, source: str = "") -> str:
+    def publish(self, rows: DataFrame, source: str = "", by_month: bool = False) -> str:
         """Write ``rows`` as the next version and list it; returns its name.
 
         Shuffled rows are dealt by their size: large months are split over many
         tasks, and small ones share a task, so files neither grow nor multiply
-        with the number of tasks.
+        with the number of tasks. Rows that already lie in such partitions
+        ``by_month`` stay where they are.
         """
         version = uuid.uuid4().hex
-        (rows.withColumn(MONTH_FOLDER, F.date_format(self.time, "yyyy-MM"))
-             .hint("rebalance", MONTH_FOLDER, self.order).sortWithinPartitions(MONTH_FOLDER, self.order, self.time)
+        foldered = rows.withColumn(MONTH_FOLDER, F.date_format(self.time, "yyyy-MM"))
+        dealt = foldered if by_month else foldered.hint("rebalance", MONTH_FOLDER, self.order)
+        (dealt.sortWithinPartitions(MONTH_FOLDER, self.order, self.time)
              .write.partitionBy(MONTH_FOLDER).parquet(f"{self.path}/data/{version}"))
         # The schema comes first, for empty tables; the entry in the list makes the version visible.
         rows.limit(0).coalesce(1).write.parquet(f"{self.path}/schemas/{version}")
