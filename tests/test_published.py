@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cartlytics.operators import cleaning
 from cartlytics.operators.cleaning import dashboard_slice
 from cartlytics.plans import preparation as p
 from cartlytics.session import new_run_dir
@@ -71,3 +72,10 @@ def test_reports_share_the_prepared_orders(spark, odd):
     assert table.versions().count() == before  # nothing was prepared again
     again = rows_of(p.publish_report_orders_job(spark, odd))
     assert again == rows_of(p.publish_report_orders_job(spark, odd)) and table.versions().count() == before + 2
+
+
+def test_published_files_stay_small(spark, odd, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 200, raising=False)
+    p.publish_report_orders_job(spark, odd)
+    files = p.published_orders(spark, odd).read().groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 300
